@@ -166,12 +166,21 @@ def finish_features(df: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     return df.select(*feature_columns(cfg))
 
 
-def feature_rows(enriched: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    """Enriched panel with horizon -> the feature table (months >= warm-up)."""
+def panel_with_means(enriched: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Add the three group means to the enriched panel (unclipped, zero rows included)."""
     out = mean_by_shop_category(enriched, cfg)
     out = mean_by_item(out, cfg)
-    out = mean_by_item_city(out, "shop_city", cfg)
-    out = add_lags(out, LAGGED, cfg)
+    return mean_by_item_city(out, "shop_city", cfg)
+
+
+def features_from_panel(with_means: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Lags, clipping, trends and the warm-up trim of a panel with means."""
+    out = add_lags(with_means, LAGGED, cfg)
     out = clip_counts(out, cfg)
     out = add_trends(out, cfg)
     return finish_features(drop_warmup(out, cfg), cfg)
+
+
+def feature_rows(enriched: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Enriched panel with horizon -> the feature table (months >= warm-up)."""
+    return features_from_panel(panel_with_means(enriched, cfg), cfg)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ForecastConfig
@@ -86,3 +86,66 @@ def feature_table(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFA
     written to a fresh folder under the shared storage root."""
     out = new_run_dir(spark, "features")
     return write_feature_table(spark, read_tables(spark, data_dir), out, cfg)
+
+
+# Feature store: the feature table plus the panel state its lags need ----------
+
+STATE_COLUMNS = features.LAGGED
+
+
+def _as_of(tables: RetailTables, through_period: int | None, cfg: ForecastConfig) -> RetailTables:
+    if through_period is None:
+        return tables
+    sales = tables.daily_sales.filter(F.col(cfg.period) <= through_period)
+    return RetailTables(sales, tables.item_catalog, tables.item_categories, tables.shops,
+                        tables.forecast_pairs)
+
+
+def write_feature_store(spark: SparkSession, tables: RetailTables, store_dir: str,
+                        cfg: ForecastConfig = DEFAULT, through_period: int | None = None) -> None:
+    """Build the feature store from scratch: ``features`` (the feature table)
+    and ``panel`` (keys and the six lagged measures of every panel row), both
+    partitioned by month. With ``through_period`` only sales of months up to
+    it are used, as when the store was first built at an earlier close."""
+    tables = _as_of(tables, through_period, cfg)
+    with_means = checkpointed(spark, features.panel_with_means(enriched_panel(tables, cfg), cfg))
+    write_parquet(with_means.select(*cfg.keys, *STATE_COLUMNS), f"{store_dir}/panel",
+                  partition_by=[cfg.period])
+    write_parquet(features.features_from_panel(with_means, cfg), f"{store_dir}/features",
+                  partition_by=[cfg.period])
+
+
+def refresh_feature_store(spark: SparkSession, tables: RetailTables, store_dir: str,
+                          closed_period: int, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Add the feature rows of a newly closed month and of the new horizon
+    (``cfg.horizon``) to the store, without recomputing older months.
+
+    The closed month's grid, means and attributes come from its own sales;
+    lags come from the last stored panel rows of each pair. The closed month's
+    partition (which held its horizon rows) and the new horizon's partition are
+    replaced; all older partitions stay as they are.
+    """
+    from ..operators.incremental import overwrite_months
+    clean = cleaning.clean_sales(tables.daily_sales, tables.forecast_pairs, cfg)
+    monthly = panel.monthly_sales(clean.filter(F.col(cfg.period) == closed_period), cfg)
+    rows = panel.append_horizon(panel.densify_panel(monthly, cfg), tables.forecast_pairs, cfg)
+    enriched = features.enrich(rows, dimensions.shop_dimension(tables.shops, cfg),
+                               item_attributes(tables, clean, cfg),
+                               dimensions.category_dimension(tables.item_categories, cfg), cfg)
+    new = checkpointed(spark, features.panel_with_means(enriched, cfg))
+
+    stored = spark.read.parquet(f"{store_dir}/panel")
+    stored = stored.withColumn(cfg.period, F.col(cfg.period).cast("bigint"))
+    history = (stored.filter(F.col(cfg.period) < closed_period)
+               .join(new.select(cfg.shop, cfg.item).distinct(), [cfg.shop, cfg.item], "left_semi"))
+    # Only the last max(lags) rows of a series feed the new rows' lags.
+    recent = F.row_number().over(Window.partitionBy(cfg.shop, cfg.item)
+                                 .orderBy(F.desc(cfg.period)))
+    history = history.withColumn("_r", recent).filter(F.col("_r") <= cfg.warmup).drop("_r")
+    combined = history.unionByName(new, allowMissingColumns=True)
+    fresh = features.features_from_panel(combined, cfg).filter(F.col(cfg.period) >= closed_period)
+    fresh = checkpointed(spark, fresh)
+    overwrite_months(spark, fresh, f"{store_dir}/features", store_dir, cfg)
+    overwrite_months(spark, new.select(*cfg.keys, *STATE_COLUMNS), f"{store_dir}/panel",
+                     store_dir, cfg)
+    return read_feature_table(spark, f"{store_dir}/features", cfg)

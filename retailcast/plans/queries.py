@@ -17,8 +17,10 @@ from ..functions.numeric import clip, row_mean, safe_ratio
 from ..operators import cleaning, dimensions, evaluation, features, panel, reports
 from ..operators.joins import bounded_broadcast
 from ..session import new_run_dir
+from ..sources import feed as feed_source
 from ..sources.tables import read_table, read_tables, write_csv, write_parquet
-from .feature_job import checkpointed, enriched_panel, feature_table, panel_parts
+from .feature_job import (checkpointed, enriched_panel, feature_table, panel_parts,
+                          refresh_feature_store, write_feature_store)
 
 
 def _sales(spark, data_dir):
@@ -360,3 +362,60 @@ def build_submission_job(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or new_run_dir(spark, "submission")
     write_csv(sub, out, order_by=["ID"])
     return spark.read.schema("ID bigint, item_cnt_month double").option("header", True).csv(out)
+
+
+# Upload feed ----------------------------------------------------------------
+
+def _ingest(spark: SparkSession, data_dir: str, table_dir: str | None) -> str:
+    table_dir = table_dir or new_run_dir(spark, "sales-feed")
+    feed_source.ingest_feed(spark, read_table(spark, data_dir, "sales_feed"), table_dir)
+    return table_dir
+
+
+def ingest_sales_feed_job(spark: SparkSession, data_dir: str,
+                          table_dir: str | None = None) -> DataFrame:
+    """Ingest the upload feed into a sales table and return its current rows."""
+    return feed_source.ingested_sales(spark, _ingest(spark, data_dir, table_dir))
+
+
+def feed_quarantine_job(spark: SparkSession, data_dir: str,
+                        table_dir: str | None = None) -> DataFrame:
+    """Ingest the upload feed and return the rejected lines with their reason."""
+    return feed_source.quarantined_lines(spark, _ingest(spark, data_dir, table_dir))
+
+
+def feed_delivery_report_job(spark: SparkSession, data_dir: str,
+                             table_dir: str | None = None) -> DataFrame:
+    """Ingest the upload feed and return the delivery report written beside it."""
+    return feed_source.latest_delivery_report(spark, _ingest(spark, data_dir, table_dir))
+
+
+# Incremental jobs -----------------------------------------------------------
+
+LATE_SALES_CUTOFF = "2015-11-01 00:00:00"
+
+
+def merge_late_sales_job(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                         cutoff: str = LATE_SALES_CUTOFF) -> DataFrame:
+    """Store the monthly totals of rows loaded before ``cutoff``, then merge
+    all rows (late ones included) into it; return the keys that changed."""
+    from ..operators import incremental
+    work_dir = work_dir or new_run_dir(spark, "late-sales")
+    clean = _clean(spark, data_dir)
+    table = f"{work_dir}/monthly_units"
+    incremental.store_monthly_totals(incremental.loaded_before(clean, cutoff), table)
+    return incremental.merge_late_sales(spark, clean, table, work_dir)
+
+
+def refresh_month_features_job(spark: SparkSession, data_dir: str, store_dir: str | None = None,
+                               cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Feature store built at the previous close, then refreshed with the
+    validation month now closed and the forecast month as new horizon; returns
+    the refreshed feature table."""
+    from dataclasses import replace
+    store_dir = store_dir or new_run_dir(spark, "feature-store")
+    closed = cfg.horizon - 1
+    earlier = replace(cfg, horizon=closed, validation_period=closed - 1)
+    tables = read_tables(spark, data_dir)
+    write_feature_store(spark, tables, store_dir, earlier, through_period=closed - 1)
+    return refresh_feature_store(spark, tables, store_dir, closed, cfg)
