@@ -63,7 +63,7 @@ def item_age(df: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
 
 
 def enrich(panel: DataFrame, shop_dim: DataFrame, items: DataFrame, category_dim: DataFrame,
-           cfg: ForecastConfig = DEFAULT) -> DataFrame:
+           cfg: ForecastConfig = DEFAULT, bounds: tuple | None = None) -> DataFrame:
     """Join shop codes, item category and first sale, and category codes; add
     calendar fields and item age. A key missing from a dimension keeps its row
     with null attributes.
@@ -71,10 +71,13 @@ def enrich(panel: DataFrame, shop_dim: DataFrame, items: DataFrame, category_dim
     ``items`` is (item_id, item_category_id, first_sale_date). The shop and
     category dimensions are small and are broadcast after a size check; the
     item side grows with the catalogue and is broadcast only while it is small.
+    ``bounds`` optionally gives the (shops, catalogue, categories) tables that
+    the three sides have one row per, so their sizes are checked cheaply.
     """
-    out = panel.join(bounded_broadcast(shop_dim, cfg.broadcast_max_rows), cfg.shop, "left")
-    out = out.join(bounded_broadcast(items, cfg.broadcast_max_rows), cfg.item, "left")
-    out = out.join(bounded_broadcast(category_dim, cfg.broadcast_max_rows),
+    shops_b, items_b, cats_b = bounds or (None, None, None)
+    out = panel.join(bounded_broadcast(shop_dim, cfg.broadcast_max_rows, shops_b), cfg.shop, "left")
+    out = out.join(bounded_broadcast(items, cfg.broadcast_max_rows, items_b), cfg.item, "left")
+    out = out.join(bounded_broadcast(category_dim, cfg.broadcast_max_rows, cats_b),
                    "item_category_id", "left")
     return item_age(calendar_fields(out, cfg), cfg)
 
@@ -104,6 +107,8 @@ def attach_group_mean(df: DataFrame, keys: list[str], name: str, col: str = "ite
             valid = cond if valid is None else (valid & cond)
         means = df.filter(valid).groupBy(*keys).agg(F.avg(col).alias(name))
         if fits_broadcast(means, max_rows):
+            # Materialized once: the size check and the join read the same rows.
+            means = means.checkpoint(eager=True)
             return df.join(F.broadcast(means), keys, "left")
     return df.withColumn(name, _mean_over(col, keys))
 

@@ -16,9 +16,15 @@ def fits_broadcast(small: DataFrame, max_rows: int) -> bool:
     return small.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
-    """The side with a broadcast hint if it is proven small, else unchanged."""
-    return F.broadcast(small) if fits_broadcast(small, max_rows) else small
+def bounded_broadcast(small: DataFrame, max_rows: int, bound: DataFrame | None = None) -> DataFrame:
+    """The side with a broadcast hint if it is proven small, else unchanged.
+
+    ``bound`` is a cheaper frame with at least as many rows as ``small`` (for
+    example the dimension table a derived side has one row per); counting it
+    avoids computing ``small`` twice.
+    """
+    return F.broadcast(small) if fits_broadcast(small if bound is None else bound,
+                                                max_rows) else small
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str, max_rows: int) -> DataFrame:

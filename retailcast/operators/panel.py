@@ -118,7 +118,8 @@ def first_sale_period(catalog: DataFrame, clean: DataFrame,
     """Each catalogue item's first month of clean sales, or the horizon if none.
 
     Joined on item id (never on row position); items sold but missing from the
-    catalogue give no row.
+    catalogue give no row. ``clean`` may be the clean sales or their monthly
+    aggregate: both have the same (month, item) pairs.
     """
     first = first_sale(clean, cfg)
     return (catalog.select(cfg.item, "item_category_id").join(first, cfg.item, "left")

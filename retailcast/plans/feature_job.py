@@ -29,29 +29,46 @@ class PanelParts:
     with_horizon: DataFrame   # plus the forecast month
 
 
-def panel_parts(tables: RetailTables, cfg: ForecastConfig = DEFAULT) -> PanelParts:
+def panel_parts(tables: RetailTables, cfg: ForecastConfig = DEFAULT,
+                spark: SparkSession | None = None) -> PanelParts:
+    """Clean sales, monthly measures, zero-filled panel and panel with horizon.
+
+    With a session the monthly aggregate is checkpointed: the grid, the zero
+    filling and the first-sale months all read it, and none of them rescans
+    the sales.
+    """
     clean = cleaning.clean_sales(tables.daily_sales, tables.forecast_pairs, cfg)
     monthly = panel.monthly_sales(clean, cfg)
+    if spark is not None:
+        monthly = checkpointed(spark, monthly)
     dense = panel.densify_panel(monthly, cfg)
     return PanelParts(clean, monthly, dense,
                       panel.append_horizon(dense, tables.forecast_pairs, cfg))
 
 
-def item_attributes(tables: RetailTables, clean: DataFrame,
+def item_attributes(tables: RetailTables, sold: DataFrame,
                     cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    """(item_id, item_category_id, first_sale_date) for catalogue items."""
-    return panel.first_sale_period(tables.item_catalog, clean, cfg)
+    """(item_id, item_category_id, first_sale_date) for catalogue items;
+    ``sold`` is the clean sales or their monthly aggregate."""
+    return panel.first_sale_period(tables.item_catalog, sold, cfg)
 
 
-def enriched_panel(tables: RetailTables, cfg: ForecastConfig = DEFAULT,
-                   parts: PanelParts | None = None) -> DataFrame:
-    """Panel with horizon, joined to shop, item and category attributes."""
-    parts = parts or panel_parts(tables, cfg)
-    return features.enrich(parts.with_horizon,
+def enrich_with_dimensions(rows: DataFrame, tables: RetailTables, sold: DataFrame,
+                           cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Join shop, item and category attributes; each side's size is checked on
+    the table it has one row per."""
+    return features.enrich(rows,
                            dimensions.shop_dimension(tables.shops, cfg),
-                           item_attributes(tables, parts.clean, cfg),
+                           item_attributes(tables, sold, cfg),
                            dimensions.category_dimension(tables.item_categories, cfg),
-                           cfg)
+                           cfg, bounds=(tables.shops, tables.item_catalog, tables.item_categories))
+
+
+def enriched_panel(tables: RetailTables, cfg: ForecastConfig = DEFAULT,
+                   parts: PanelParts | None = None, spark: SparkSession | None = None) -> DataFrame:
+    """Panel with horizon, joined to shop, item and category attributes."""
+    parts = parts or panel_parts(tables, cfg, spark)
+    return enrich_with_dimensions(parts.with_horizon, tables, parts.monthly, cfg)
 
 
 def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -63,7 +80,7 @@ def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
 def build_features(spark: SparkSession, tables: RetailTables,
                    cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """The feature table as a frame (months from the warm-up to the horizon)."""
-    return features.feature_rows(checkpointed(spark, enriched_panel(tables, cfg)), cfg)
+    return features.feature_rows(checkpointed(spark, enriched_panel(tables, cfg, spark=spark)), cfg)
 
 
 def write_feature_table(spark: SparkSession, tables: RetailTables, out_path: str,
@@ -108,7 +125,8 @@ def write_feature_store(spark: SparkSession, tables: RetailTables, store_dir: st
     partitioned by month. With ``through_period`` only sales of months up to
     it are used, as when the store was first built at an earlier close."""
     tables = _as_of(tables, through_period, cfg)
-    with_means = checkpointed(spark, features.panel_with_means(enriched_panel(tables, cfg), cfg))
+    enriched = checkpointed(spark, enriched_panel(tables, cfg, spark=spark))
+    with_means = checkpointed(spark, features.panel_with_means(enriched, cfg))
     write_parquet(with_means.select(*cfg.keys, *STATE_COLUMNS), f"{store_dir}/panel",
                   partition_by=[cfg.period])
     write_parquet(features.features_from_panel(with_means, cfg), f"{store_dir}/features",
@@ -129,9 +147,7 @@ def refresh_feature_store(spark: SparkSession, tables: RetailTables, store_dir:
     clean = cleaning.clean_sales(tables.daily_sales, tables.forecast_pairs, cfg)
     monthly = panel.monthly_sales(clean.filter(F.col(cfg.period) == closed_period), cfg)
     rows = panel.append_horizon(panel.densify_panel(monthly, cfg), tables.forecast_pairs, cfg)
-    enriched = features.enrich(rows, dimensions.shop_dimension(tables.shops, cfg),
-                               item_attributes(tables, clean, cfg),
-                               dimensions.category_dimension(tables.item_categories, cfg), cfg)
+    enriched = enrich_with_dimensions(rows, tables, clean, cfg)
     new = checkpointed(spark, features.panel_with_means(enriched, cfg))
 
     stored = spark.read.parquet(f"{store_dir}/panel")

@@ -159,13 +159,13 @@ def densify_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_horizon_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panel_parts(read_tables(spark, data_dir)).with_horizon
+    return panel_parts(read_tables(spark, data_dir), spark=spark).with_horizon
 
 
 def enrich_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel with horizon plus shop, item and category codes, calendar fields,
     new-item flag and item age."""
-    return enriched_panel(read_tables(spark, data_dir))
+    return enriched_panel(read_tables(spark, data_dir), spark=spark)
 
 
 def calendar_fields_job(spark: SparkSession, data_dir: str,
@@ -180,11 +180,12 @@ def calendar_fields_job(spark: SparkSession, data_dir: str,
 def horizon_item_age_job(spark: SparkSession, data_dir: str,
                          cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Per distinct pair to forecast: first sale month, age and new-item flag."""
-    items = panel.first_sale_period(read_table(spark, data_dir, "item_catalog"),
-                                    _clean(spark, data_dir, cfg), cfg)
+    catalog = read_table(spark, data_dir, "item_catalog")
+    items = panel.first_sale_period(catalog, _clean(spark, data_dir, cfg), cfg)
     pairs = panel.horizon_pairs(_pairs(spark, data_dir), cfg)
-    joined = pairs.join(bounded_broadcast(items.drop("item_category_id"), cfg.broadcast_max_rows),
-                        cfg.item, "left").withColumn(cfg.period, F.lit(cfg.horizon))
+    joined = pairs.join(bounded_broadcast(items.drop("item_category_id"), cfg.broadcast_max_rows,
+                                          catalog), cfg.item, "left").withColumn(
+        cfg.period, F.lit(cfg.horizon))
     return features.item_age(joined, cfg).select(cfg.shop, cfg.item, "first_sale_date",
                                                  "since_first_sale", "new_item")
 
@@ -202,7 +203,7 @@ def grid_size_estimate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Group means and lags -------------------------------------------------------
 
 def _panel_with_horizon(spark, data_dir, cfg=DEFAULT):
-    return panel_parts(read_tables(spark, data_dir), cfg).with_horizon
+    return panel_parts(read_tables(spark, data_dir), cfg, spark).with_horizon
 
 
 def mean_by_shop_category_job(spark: SparkSession, data_dir: str,
@@ -252,7 +253,7 @@ def price_lag_features_job(spark: SparkSession, data_dir: str,
 def lag_matrix_job(spark: SparkSession, data_dir: str,
                    cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """The eighteen clipped lag columns of the feature table, by key."""
-    enriched = checkpointed(spark, enriched_panel(read_tables(spark, data_dir), cfg))
+    enriched = checkpointed(spark, enriched_panel(read_tables(spark, data_dir), cfg, spark=spark))
     rows = features.feature_rows(enriched, cfg)
     lag_cols = [n for c in features.LAGGED for n in features.lag_names(c, cfg.lags)]
     return rows.select(*cfg.keys, *lag_cols)
@@ -419,3 +420,53 @@ def refresh_month_features_job(spark: SparkSession, data_dir: str, store_dir: st
     tables = read_tables(spark, data_dir)
     write_feature_store(spark, tables, store_dir, earlier, through_period=closed - 1)
     return refresh_feature_store(spark, tables, store_dir, closed, cfg)
+
+
+# Model ----------------------------------------------------------------------
+
+def assemble_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows as model inputs, with the clipped label and the split."""
+    from . import forecast_job
+    return forecast_job.model_inputs_of(spark, data_dir)
+
+
+def train_boosted_trees_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chosen trial's boosted-tree model: settings, trees and training RMSE."""
+    from . import forecast_job
+    return forecast_job.chosen_model_summary(spark, data_dir)
+
+
+def early_stopping_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation RMSE per trial and round, with each trial's kept round."""
+    from . import forecast_job
+    return forecast_job.early_stopping_curves(spark, data_dir)
+
+
+def holdout_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trial log of the holdout search."""
+    from . import forecast_job
+    return forecast_job.holdout_search_log(spark, data_dir)
+
+
+def best_trial_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winning trial of the search log."""
+    from . import forecast_job
+    return forecast_job.best_trial(forecast_job.holdout_search_log(spark, data_dir))
+
+
+def predict_horizon_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chosen model's raw forecast for every distinct pair to forecast."""
+    from . import forecast_job
+    return forecast_job.horizon_predictions(spark, data_dir)
+
+
+def validation_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chosen model's clipped validation-month predictions next to the labels."""
+    from . import forecast_job
+    return forecast_job.validation_predictions(spark, data_dir)
+
+
+def forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole model job: the submission of every pair ID."""
+    from . import forecast_job as fj
+    return fj.forecast(spark, data_dir)
