@@ -200,3 +200,32 @@ def scored_items_never_sold(sales: DataFrame, pairs: DataFrame, clean: DataFrame
             .join(bounded_broadcast(in_cat, cfg.broadcast_max_rows), "item_id", "left")
             .select("item_id", "pairs", F.coalesce("raw_rows", F.lit(0)).alias("raw_rows"),
                     F.coalesce("in_catalog", F.lit(False)).alias("in_catalog")))
+
+
+def pair_history(monthly: DataFrame, pairs: DataFrame, cfg: ForecastConfig = DEFAULT,
+                 recent_months: int = 3) -> DataFrame:
+    """Per distinct mapped pair to forecast: months with clean sales, total
+    units, first and last month sold, and the mean monthly units over the
+    last ``recent_months`` history months (zero months included).
+
+    The pairs join the compact monthly aggregate, not the sales lines; pairs
+    that never sold keep a row with zeros and null months.
+    """
+    from .panel import horizon_pairs
+    last = cfg.horizon - 1
+    history = monthly.filter(F.col(cfg.period) >= 0).select(cfg.shop, cfg.item, cfg.period,
+                                                            "item_cnt")
+    per_pair = (history.groupBy(cfg.shop, cfg.item)
+                .agg(F.count(F.lit(1)).alias("months_sold"),
+                     F.sum("item_cnt").alias("units"),
+                     F.min(cfg.period).alias("first_month"),
+                     F.max(cfg.period).alias("last_month"),
+                     F.sum(F.when(F.col(cfg.period) > last - recent_months, F.col("item_cnt"))
+                           .otherwise(0.0)).alias("_recent")))
+    out = horizon_pairs(pairs, cfg).join(per_pair, [cfg.shop, cfg.item], "left")
+    return out.select(cfg.shop, cfg.item,
+                      F.coalesce("months_sold", F.lit(0)).cast("bigint").alias("months_sold"),
+                      F.coalesce("units", F.lit(0.0)).alias("units"),
+                      "first_month", "last_month",
+                      (F.coalesce("_recent", F.lit(0.0)) / F.lit(float(recent_months)))
+                      .alias("recent_mean_units"))

@@ -470,3 +470,10 @@ def forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole model job: the submission of every pair ID."""
     from . import forecast_job as fj
     return fj.forecast(spark, data_dir)
+
+
+def pair_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales history of every distinct pair to forecast: months sold, units,
+    first and last month, recent mean."""
+    return reports.pair_history(panel.monthly_sales(_clean(spark, data_dir)),
+                                _pairs(spark, data_dir))
