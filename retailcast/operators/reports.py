@@ -57,7 +57,7 @@ def top_items_per_month(clean: DataFrame, k: int = 10, cfg: ForecastConfig = DEF
     per_item = clean.groupBy("date_block_num", "item_id").agg(F.sum("item_cnt_day").alias("units"))
     w = Window.partitionBy("date_block_num").orderBy(F.desc("units"), F.asc("item_id"))
     top = per_item.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    totals = clean.groupBy("date_block_num").agg(F.sum("item_cnt_day").alias("_total"))
+    totals = per_item.groupBy("date_block_num").agg(F.sum("units").alias("_total"))
     return (top.join(bounded_broadcast(totals, cfg.broadcast_max_rows), "date_block_num")
             .select("date_block_num", F.col("rank").cast("bigint").alias("rank"), "item_id",
                     "units", (F.col("units") / F.col("_total")).alias("share")))
