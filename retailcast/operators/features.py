@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, ForecastConfig
 from ..functions.calendar import period_month, period_year
 from ..functions.numeric import clip, row_mean, safe_ratio
+from ..session import materialize
 from .joins import bounded_broadcast, fits_broadcast
 
 LAGGED = ["item_cnt", "transaction_nb", "mean_price", "item_cnt_mean_city",
@@ -96,21 +97,22 @@ def attach_group_mean(df: DataFrame, keys: list[str], name: str, col: str = "ite
     """Add ``name``: the mean of ``col`` over rows with equal ``keys``; the row
     count is unchanged, and a row with a null key gets a null mean.
 
-    With ``max_rows`` the means are aggregated (partially, before any shuffle)
-    and joined back by broadcast when there are at most that many groups;
-    otherwise, and without ``max_rows``, a window computes them in place.
+    Without ``max_rows`` a window computes the means in place (for keys whose
+    groups are small). With ``max_rows`` the means are aggregated partially
+    before any shuffle, written once, and joined back: by broadcast if there
+    are at most ``max_rows`` groups, else by a shuffle join whose skewed
+    partitions adaptive execution splits.
     """
-    if max_rows is not None:
-        valid = None
-        for k in keys:
-            cond = F.col(k).isNotNull()
-            valid = cond if valid is None else (valid & cond)
-        means = df.filter(valid).groupBy(*keys).agg(F.avg(col).alias(name))
-        if fits_broadcast(means, max_rows):
-            # Materialized once: the size check and the join read the same rows.
-            means = means.checkpoint(eager=True)
-            return df.join(F.broadcast(means), keys, "left")
-    return df.withColumn(name, _mean_over(col, keys))
+    if max_rows is None:
+        return df.withColumn(name, _mean_over(col, keys))
+    valid = None
+    for k in keys:
+        cond = F.col(k).isNotNull()
+        valid = cond if valid is None else (valid & cond)
+    means = materialize(df.filter(valid).groupBy(*keys).agg(F.avg(col).alias(name)),
+                        "group-means")
+    side = F.broadcast(means) if fits_broadcast(means, max_rows) else means
+    return df.join(side, keys, "left")
 
 
 def mean_by_shop_category(df: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
@@ -172,8 +174,14 @@ def finish_features(df: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
 
 
 def panel_with_means(enriched: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    """Add the three group means to the enriched panel (unclipped, zero rows included)."""
-    out = mean_by_shop_category(enriched, cfg)
+    """Add the three group means to the enriched panel (unclipped, zero rows included).
+
+    The panel is hash-partitioned by item once: that placement already groups
+    every (month, item), (month, item, city) and (shop, item) key, so the two
+    item means and all lags run without another shuffle. A partition holds
+    whole items, at most months x shops rows each.
+    """
+    out = mean_by_shop_category(enriched, cfg).repartition(cfg.item)
     out = mean_by_item(out, cfg)
     return mean_by_item_city(out, "shop_city", cfg)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ForecastConfig
 from ..operators import cleaning, dimensions, features, panel
-from ..session import new_run_dir, storage_root
+from ..session import materialize, new_run_dir, storage_root
 from ..sources.tables import RetailTables, read_tables, write_parquet
 
 
@@ -71,10 +71,10 @@ def enriched_panel(tables: RetailTables, cfg: ForecastConfig = DEFAULT,
     return enrich_with_dimensions(parts.with_horizon, tables, parts.monthly, cfg)
 
 
-def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Write the frame to the shared checkpoint folder and read it back."""
+def checkpointed(spark: SparkSession, df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write the frame as a table in the shared checkpoint folder and read it back."""
     storage_root(spark)
-    return df.checkpoint(eager=True)
+    return materialize(df, name)
 
 
 def build_features(spark: SparkSession, tables: RetailTables,

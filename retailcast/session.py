@@ -62,3 +62,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 def _strip_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
+
+
+def materialize(df, name: str = "stage"):
+    """Write the frame as Parquet to a fresh folder under the storage root and
+    read it back: the lineage is cut, the rows are computed once, and a lost
+    executor re-reads the table instead of recomputing its inputs."""
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

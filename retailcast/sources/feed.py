@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ForecastConfig
 from ..operators.joins import bounded_broadcast
+from ..session import materialize
 
 SALE_COLUMNS = ["date", "date_block_num", "shop_id", "item_id", "item_price", "item_cnt_day"]
 ID_COLUMNS = ["date_block_num", "shop_id", "item_id"]
@@ -191,7 +192,7 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, table_dir: str,
     if done is not None:
         todo = todo.join(bounded_broadcast(done.select(*DELIVERY).distinct(),
                                            cfg.broadcast_max_rows), DELIVERY, "left_anti")
-    classified = classify_lines(todo, cfg).checkpoint(eager=True)
+    classified = materialize(classify_lines(todo, cfg), "feed-lines")
     (classified.filter(F.col("reason").isNull())
      .select("file_name", "received_at", "line_no", *SALE_COLUMNS)
      .write.parquet(f"{table_dir}/sales/{part}"))
