@@ -1,5 +1,6 @@
-"""Plan shape of the feature job: no Python UDFs, no cartesian products, and
-one window exchange for all eighteen lags."""
+"""Plan shape of the feature job: no Python UDFs, no cartesian products, one
+window for all eighteen lags, and one shuffle (by item) for both item means
+and the lags."""
 
 import re
 
@@ -16,3 +17,5 @@ def test_feature_plan_shape(spark, sf_small):
                    if "Window [" in line and "lag(" in line]
     assert len(lag_windows) == 1
     assert len(re.findall(r"lag\(", lag_windows[0])) == 18
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 1 and "REPARTITION_BY_COL" in exchanges[0]
