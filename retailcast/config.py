@@ -63,7 +63,7 @@ class ForecastConfig:
     grid: TrialGrid = field(default_factory=TrialGrid)
 
     # Largest row count a join side may have to be broadcast; bigger sides shuffle.
-    broadcast_max_rows: int = 2_000_000
+    broadcast_max_rows: int = 1_000_000
     # Salt buckets for the month x item expansion when the shop side is too big to broadcast.
     grid_salt_buckets: int = 64
 
