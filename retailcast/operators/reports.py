@@ -229,3 +229,33 @@ def pair_history(monthly: DataFrame, pairs: DataFrame, cfg: ForecastConfig = DEF
                       "first_month", "last_month",
                       (F.coalesce("_recent", F.lit(0.0)) / F.lit(float(recent_months)))
                       .alias("recent_mean_units"))
+
+
+def seasonality_by_category(clean: DataFrame, catalog: DataFrame,
+                            cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Seasonal profile of units per item category and calendar month (0-11).
+
+    units sums the clean units of the category's sales in history months
+    (index >= 0) with that calendar month; periods counts the history months
+    with clean sales that fall in that calendar month; mean_units = units /
+    periods; seasonal_index divides it by the category's mean over its
+    calendar months. Items missing from the catalogue form a null category.
+    Sales are summed per (month, item) before the catalogue join.
+    """
+    from ..functions.calendar import period_month
+    history = clean.filter(F.col(cfg.period) >= 0)
+    per_item = history.groupBy(cfg.period, cfg.item).agg(F.sum("item_cnt_day").alias("units"))
+    cats = bounded_broadcast(catalog.select(cfg.item, "item_category_id"), cfg.broadcast_max_rows)
+    per_cat = (per_item.join(cats, cfg.item, "left")
+               .withColumn("month", period_month(cfg.period))
+               .groupBy("item_category_id", "month").agg(F.sum("units").alias("units")))
+    periods = (per_item.select(cfg.period).distinct()
+               .groupBy(period_month(cfg.period).alias("month"))
+               .agg(F.count(F.lit(1)).alias("periods")))
+    out = per_cat.join(F.broadcast(periods), "month").withColumn(
+        "mean_units", F.col("units") / F.col("periods"))
+    # At most twelve rows per category.
+    level = F.avg("mean_units").over(Window.partitionBy("item_category_id"))
+    return out.select("item_category_id", "month", "units", "periods", "mean_units",
+                      F.coalesce(F.try_divide(F.col("mean_units"), level), F.lit(0.0))
+                      .alias("seasonal_index"))

@@ -477,3 +477,9 @@ def pair_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     first and last month, recent mean."""
     return reports.pair_history(panel.monthly_sales(_clean(spark, data_dir)),
                                 _pairs(spark, data_dir))
+
+
+def seasonality_by_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal profile of clean units per item category and calendar month."""
+    return reports.seasonality_by_category(_clean(spark, data_dir),
+                                           read_table(spark, data_dir, "item_catalog"))
