@@ -94,47 +94,57 @@ def validate_daily_sales_job(spark: SparkSession, data_dir: str,
 # Dimensions -----------------------------------------------------------------
 
 def shop_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City and format words of every shop name."""
     return dimensions.shop_tokens(read_table(spark, data_dir, "shops"))
 
 
 def category_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type and subtype words of every category name."""
     return dimensions.category_tokens(read_table(spark, data_dir, "item_categories"))
 
 
 def label_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dimension rows per shop-format and category-type label."""
     return dimensions.label_counts(read_table(spark, data_dir, "shops"),
                                    read_table(spark, data_dir, "item_categories"))
 
 
 def frequent_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels carried by at least the minimum number of dimension rows."""
     return dimensions.frequent_labels(read_table(spark, data_dir, "shops"),
                                       read_table(spark, data_dir, "item_categories"))
 
 
 def bucket_rare_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shop-format and category-type labels with rare ones replaced by 'other'."""
     return dimensions.bucket_rare_labels(read_table(spark, data_dir, "shops"),
                                          read_table(spark, data_dir, "item_categories"))
 
 
 def label_encode_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense codes of the four dimension labels in code-point order."""
     return dimensions.label_codes(read_table(spark, data_dir, "shops"),
                                   read_table(spark, data_dir, "item_categories"))
 
 
 def shop_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shop dimension with coded format and city."""
     return dimensions.shop_dimension(read_table(spark, data_dir, "shops"))
 
 
 def category_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category dimension with coded type and subtype."""
     return dimensions.category_dimension(read_table(spark, data_dir, "item_categories"))
 
 
 def first_sale_period_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each catalogue item's first month of clean sales, or the horizon."""
     return panel.first_sale_period(read_table(spark, data_dir, "item_catalog"),
                                    _clean(spark, data_dir))
 
 
 def orphan_keys_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """References to shops, items and categories missing from their tables."""
     t = read_tables(spark, data_dir)
     return reports.orphan_keys_report(t.daily_sales, t.forecast_pairs, t.item_catalog,
                                       t.item_categories, t.shops)
@@ -143,22 +153,27 @@ def orphan_keys_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Panel ----------------------------------------------------------------------
 
 def monthly_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean sales per month, shop and item."""
     return panel.monthly_sales(_clean(spark, data_dir))
 
 
 def active_keys_per_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: active shops and items, grid size, sold pairs and units."""
     return panel.active_keys_per_month(_clean(spark, data_dir))
 
 
 def period_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, every active shop with every active item."""
     return panel.period_grid(panel.monthly_sales(_clean(spark, data_dir)))
 
 
 def densify_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zero-filled monthly panel."""
     return panel.densify_panel(panel.monthly_sales(_clean(spark, data_dir)))
 
 
 def append_horizon_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zero-filled panel plus one zero row per distinct pair in the forecast month."""
     return panel_parts(read_tables(spark, data_dir), spark=spark).with_horizon
 
 
@@ -191,12 +206,14 @@ def horizon_item_age_job(spark: SparkSession, data_dir: str,
 
 
 def scored_items_never_sold_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items with pairs to forecast but no clean sale in a forecast shop."""
     t = read_tables(spark, data_dir)
     clean = cleaning.clean_sales(t.daily_sales, t.forecast_pairs)
     return reports.scored_items_never_sold(t.daily_sales, t.forecast_pairs, clean, t.item_catalog)
 
 
 def grid_size_estimate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cheap per-month estimate of the grid size before building it."""
     return panel.grid_size_estimate(_clean(spark, data_dir))
 
 
@@ -301,40 +318,49 @@ def time_split_job(spark: SparkSession, data_dir: str,
 # Reports --------------------------------------------------------------------
 
 def shop_month_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean units, revenue, lines and items per month and shop."""
     return reports.shop_month_revenue(_clean(spark, data_dir))
 
 
 def category_month_units_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean units, revenue and items per month and item category."""
     return reports.category_month_units(_clean(spark, data_dir),
                                         read_table(spark, data_dir, "item_catalog"))
 
 
 def top_items_per_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten items with most clean units in each month."""
     return reports.top_items_per_month(_clean(spark, data_dir))
 
 
 def new_items_per_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: items making their first clean sale and their launch units."""
     return reports.new_items_per_month(_clean(spark, data_dir))
 
 
 def shop_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shop: first and last month with valid sales and idle months between."""
     return reports.shop_activity(_sales(spark, data_dir))
 
 
 def price_quantiles_by_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 95th-percentile price per item category."""
     return reports.price_quantiles_by_category(_sales(spark, data_dir),
                                                read_table(spark, data_dir, "item_catalog"))
 
 
 def approx_hot_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items holding a large share of daily sales rows."""
     return reports.approx_hot_items(_sales(spark, data_dir))
 
 
 def duplicate_sales_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale lines that occur more than once, exact copies or re-sent."""
     return reports.duplicate_sales_report(_sales(spark, data_dir))
 
 
 def parse_sale_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct sale date texts, parsed and checked against the month index."""
     return reports.parse_sale_dates(_sales(spark, data_dir))
 
 
