@@ -259,3 +259,24 @@ def seasonality_by_category(clean: DataFrame, catalog: DataFrame,
     return out.select("item_category_id", "month", "units", "periods", "mean_units",
                       F.coalesce(F.try_divide(F.col("mean_units"), level), F.lit(0.0))
                       .alias("seasonal_index"))
+
+
+def shop_alias_overlap(sales: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Months in which a duplicate shop id and the shop it maps to both have
+    sales lines (raw rows, any values), with each side's line count.
+
+    Lines are counted per (month, shop) first; only the alias shops are kept,
+    so the join is between two tiny per-month tables.
+    """
+    olds = [old for old, _ in cfg.shop_aliases]
+    news = [new for _, new in cfg.shop_aliases]
+    counts = (sales.filter(F.col("shop_id").isin(olds + news))
+              .groupBy("date_block_num", "shop_id").agg(F.count(F.lit(1)).alias("lines")))
+    old = counts.filter(F.col("shop_id").isin(olds)).select(
+        "date_block_num", F.col("shop_id").alias("alias_shop_id"),
+        mapped_key("shop_id", cfg.shop_aliases).alias("shop_id"),
+        F.col("lines").alias("alias_lines"))
+    new = counts.filter(F.col("shop_id").isin(news)).select(
+        "date_block_num", "shop_id", F.col("lines").alias("shop_lines"))
+    return old.join(new, ["date_block_num", "shop_id"]).select(
+        "alias_shop_id", "shop_id", "date_block_num", "alias_lines", "shop_lines")

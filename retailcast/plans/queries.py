@@ -509,3 +509,8 @@ def seasonality_by_category_job(spark: SparkSession, data_dir: str) -> DataFrame
     """Seasonal profile of clean units per item category and calendar month."""
     return reports.seasonality_by_category(_clean(spark, data_dir),
                                            read_table(spark, data_dir, "item_catalog"))
+
+
+def shop_alias_overlap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a duplicate shop id and the shop it maps to both sell."""
+    return reports.shop_alias_overlap(_sales(spark, data_dir))
