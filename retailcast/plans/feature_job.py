@@ -2,10 +2,10 @@
 
 Stages, in order: clean sales; monthly measures; the per-month grid, zero
 filled; the forecast horizon; shop, item and category attributes; group
-means; lags; clipping; trends; warm-up trim. The enriched panel is
-checkpointed to the shared checkpoint folder before the means and lags, so the
-lineage is cut where three consumers read it and a lost executor does not
-recompute the grid.
+means; lags; clipping; trends; warm-up trim. The monthly aggregate and the
+enriched panel are written as tables in the shared checkpoint folder, so the
+lineage is cut where several consumers read them and a lost executor re-reads
+a table instead of recomputing the grid.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def panel_parts(tables: RetailTables, cfg: ForecastConfig = DEFAULT,
                 spark: SparkSession | None = None) -> PanelParts:
     """Clean sales, monthly measures, zero-filled panel and panel with horizon.
 
-    With a session the monthly aggregate is checkpointed: the grid, the zero
+    With a session the monthly aggregate is written once: the grid, the zero
     filling and the first-sale months all read it, and none of them rescans
     the sales.
     """

@@ -28,3 +28,12 @@ def test_merge_is_idempotent_and_touches_only_changed_months(spark, sf_small, sc
                      incremental.unit_totals(clean).toPandas())
     again = incremental.merge_late_sales(spark, clean, table, scratch)
     assert again.count() == 0
+
+
+def test_validation_splits_every_row(spark, odd_dir, scratch):
+    sales = read_table(spark, odd_dir, "daily_sales")
+    quarantine = q.validate_daily_sales_job(spark, odd_dir, out_dir=scratch)
+    clean = spark.read.parquet(f"{scratch}/clean_sales")
+    assert quarantine.count() + clean.count() == sales.count()
+    expected = cleaning.clean_sales(sales, read_table(spark, odd_dir, "forecast_pairs"))
+    assert_same_rows(clean.select(*expected.columns), expected.toPandas())
