@@ -280,3 +280,29 @@ def shop_alias_overlap(sales: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataF
         "date_block_num", "shop_id", F.col("lines").alias("shop_lines"))
     return old.join(new, ["date_block_num", "shop_id"]).select(
         "alias_shop_id", "shop_id", "date_block_num", "alias_lines", "shop_lines")
+
+
+def item_price_outliers(sales: DataFrame, factor: float = 3.0, cfg: ForecastConfig = DEFAULT,
+                        accuracy: int = 10000) -> DataFrame:
+    """Items with lines priced above ``factor`` times the item's median price.
+
+    Rows: item present, valid units, price above 0 (no upper bound, all
+    shops). The per-item median is approximate (quantile sketches merged
+    partially before the shuffle); the medians are written once and joined
+    back to the lines by broadcast while they fit, else by a shuffle join.
+    One row per item with at least one such line: its lines, median price,
+    outlier lines and highest price.
+    """
+    from ..session import materialize
+    rows = sales.filter(F.col("item_id").isNotNull() & units_ok(cfg)
+                        & (F.col("item_price") > cfg.price_low)).select("item_id", "item_price")
+    medians = materialize(rows.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.percentile_approx("item_price", 0.5, accuracy).alias("median_price"),
+        F.max("item_price").alias("max_price")), "item-medians")
+    side = bounded_broadcast(medians, cfg.broadcast_max_rows)
+    flagged = (rows.join(side.select("item_id", "median_price"), "item_id")
+               .filter(F.col("item_price") > F.col("median_price") * factor)
+               .groupBy("item_id").agg(F.count(F.lit(1)).alias("outlier_lines")))
+    return (medians.join(flagged, "item_id")
+            .select("item_id", "lines", "median_price", "outlier_lines", "max_price"))

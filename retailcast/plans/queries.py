@@ -514,3 +514,8 @@ def seasonality_by_category_job(spark: SparkSession, data_dir: str) -> DataFrame
 def shop_alias_overlap_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months in which a duplicate shop id and the shop it maps to both sell."""
     return reports.shop_alias_overlap(_sales(spark, data_dir))
+
+
+def item_price_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items with lines priced above three times the item's median price."""
+    return reports.item_price_outliers(_sales(spark, data_dir))

@@ -78,3 +78,28 @@ def test_price_quantile_ranks(spark, folder):
             at_or_below = sum(p <= value for p in prices)
             assert below <= qv * n + 0.01 * n
             assert at_or_below >= qv * n - 0.01 * n
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_item_price_outliers(spark, folder):
+    from conftest import data_root
+    d = f"{data_root()}/{folder}"
+    rows = duck_rows(d, """SELECT item_id, item_price FROM daily_sales
+        WHERE item_id IS NOT NULL AND item_cnt_day > 0 AND item_cnt_day < 1000 AND item_price > 0""")
+    prices = {}
+    for r in rows.itertuples():
+        prices.setdefault(int(r.item_id), []).append(r.item_price)
+    got = {r.item_id: r for r in q.item_price_outliers_job(spark, d).collect()}
+    for item, ps in prices.items():
+        n = len(ps)
+        if item in got:
+            r = got[item]
+            assert r.lines == n and r.max_price == max(ps)
+            assert sum(p < r.median_price for p in ps) <= 0.51 * n
+            assert sum(p <= r.median_price for p in ps) >= 0.49 * n
+            assert r.outlier_lines == sum(p > 3 * r.median_price for p in ps) > 0
+        else:
+            # The sketch median is at most the price at rank 0.51 n, so a line
+            # above three times that price would have made the item reported.
+            upper = sorted(ps)[min(n - 1, int(0.51 * n))]
+            assert not any(p > 3 * upper for p in ps)
