@@ -26,7 +26,3 @@ def bounded_broadcast(small: DataFrame, max_rows: int, bound: DataFrame | None =
     return F.broadcast(small) if fits_broadcast(small if bound is None else bound,
                                                 max_rows) else small
 
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str, max_rows: int) -> DataFrame:
-    """Join a big side to a side that is usually small (a dimension or key set)."""
-    return big.join(bounded_broadcast(small, max_rows), on, how)
