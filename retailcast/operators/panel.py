@@ -67,7 +67,11 @@ def period_grid(monthly: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     month_shops = active.select(p, s).distinct()
     month_items = active.select(p, i).distinct()
     if fits_broadcast(month_shops, cfg.broadcast_max_rows):
-        return month_items.join(F.broadcast(month_shops), p).select(p, s, i)
+        # The grid is born hash-partitioned by item: the zero-fill join can then
+        # move only the monthly measures to it (with co-partitioning on a
+        # subset of join keys allowed), and the item windows need no shuffle.
+        by_item = month_items.repartition(i)
+        return by_item.join(F.broadcast(month_shops), p).select(p, s, i)
     # Salted equi-join: each month's items are spread over `n` buckets and the
     # month's shops are copied into every bucket, so no task holds a whole month.
     n = cfg.grid_salt_buckets

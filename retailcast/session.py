@@ -14,6 +14,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Let a join reuse a hash partitioning on a subset of its keys: the
+    # zero-filled grid is partitioned by item and keeps that placement through
+    # the join to the monthly measures. Safe here because every such subset
+    # (an item) bounds its group by months x shops.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
