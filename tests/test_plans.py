@@ -19,3 +19,21 @@ def test_feature_plan_shape(spark, sf_small):
     assert len(re.findall(r"lag\(", lag_windows[0])) == 18
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert len(exchanges) == 1 and "REPARTITION_BY_COL" in exchanges[0]
+
+
+def test_zero_fill_never_shuffles_the_grid_by_all_keys(spark, sf_small):
+    from retailcast.operators import cleaning, panel
+    from retailcast.session import materialize
+    t = read_tables(spark, sf_small)
+    monthly = materialize(panel.monthly_sales(cleaning.clean_sales(t.daily_sales, t.forecast_pairs)))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        dense = panel.densify_panel(monthly)
+        plan = dense._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert not any("shop_id" in e and "item_id" in e for e in exchanges)
+    assert any(re.search(r"hashpartitioning\(item_id#\d+L, \d+\), ENSURE_REQUIREMENTS", e)
+               for e in exchanges)
