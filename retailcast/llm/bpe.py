@@ -26,7 +26,7 @@ from retailcast.llm import textscan as scan
 
 # Texts are scanned in blocks of about this many bytes, longer ones in pieces.
 BLOCK_BYTES = 1 << 20
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 # Between these characters a pre-token always ends: a longer text is cut there.
 SAFE_CUT = regex.compile(r"(?<=\S)(?= \p{L})")
 
@@ -176,17 +176,33 @@ def pretoken_starts(points: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(start)
 
 
-class Encoder:
+class Decoder:
+    """Turns Arrow arrays of ids back into bytes."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.bytes_of = np.empty(max(ranks.values()) + 1, object)
+        for token, rank in ranks.items():
+            self.bytes_of[rank] = token
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The bytes of each list of ids; null for null."""
+        flat = ids.flatten().to_numpy(zero_copy_only=False)
+        lengths = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(lengths)
+        missing = ids.is_null().to_numpy(zero_copy_only=False)
+        return pa.array([None if gone else b"".join(self.bytes_of[flat[end - size:end]])
+                         for end, size, gone in zip(ends, lengths, missing)], pa.binary())
+
+
+class Encoder(Decoder):
     """Encodes Arrow arrays of texts by one vocabulary; one per Python worker."""
 
     def __init__(self, ranks: dict[bytes, int]):
+        super().__init__(ranks)
         self.merger = Merger(ranks)
         keys = list(ranks)
         self.whole = PerfectHash(keys, np.fromiter(ranks.values(), np.int32, len(keys)))
         self.merged: dict[bytes, bytes] = {}
-        self.bytes_of = np.empty(max(ranks.values()) + 1, object)
-        for token, rank in ranks.items():
-            self.bytes_of[rank] = token
         self.sizes = np.array([len(b) if b is not None else 0 for b in self.bytes_of])
 
     def _merge(self, word: bytes) -> bytes:
@@ -254,15 +270,6 @@ class Encoder:
         upto = np.append(0, np.cumsum(np.concatenate(counts))).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(upto), pa.array(np.concatenate(ids)))
 
-    def decode(self, ids: pa.Array) -> pa.Array:
-        """The bytes of each list of ids; null for null."""
-        flat = ids.flatten().to_numpy(zero_copy_only=False)
-        lengths = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        ends = np.cumsum(lengths)
-        missing = ids.is_null().to_numpy(zero_copy_only=False)
-        return pa.array([None if gone else b"".join(self.bytes_of[flat[end - size:end]])
-                         for end, size, gone in zip(ends, lengths, missing)], pa.binary())
-
 
 class Codec:
     """Column functions that encode and decode by the vocabulary at ``path``.
@@ -291,6 +298,12 @@ def worker_encoder(ranks) -> Encoder:
     return Encoder(ranks.value)
 
 
+@lru_cache(maxsize=2)
+def worker_decoder(ranks) -> Decoder:
+    """The decoder of this Python worker, without the tables for encoding."""
+    return Decoder(ranks.value)
+
+
 def _encoding(ranks):
     def encode(texts: pa.Array) -> pa.Array:
         return worker_encoder(ranks).encode(texts)
@@ -299,5 +312,5 @@ def _encoding(ranks):
 
 def _decoding(ranks):
     def decode(ids: pa.Array) -> pa.Array:
-        return worker_encoder(ranks).decode(ids)
+        return worker_decoder(ranks).decode(ids)
     return decode

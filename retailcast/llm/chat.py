@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailcast.llm.bpe import Codec, worker_encoder
+from retailcast.llm.bpe import Codec, worker_decoder, worker_encoder
 from retailcast.llm.columns import let
 
 START, SEP, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
@@ -119,9 +119,9 @@ def read_turns(text: Column) -> Column:
 
 def _reading(ranks):
     def read(ids: pa.Array, loss: pa.Array) -> pa.Array:
-        encoder, out = worker_encoder(ranks), []
+        decoder, out = worker_decoder(ranks), []
         for own, learn in zip(ids.to_pylist(), loss.to_pylist()):
-            pieces = [b"".join(encoder.bytes_of[i] for i, _ in run)
+            pieces = [b"".join(decoder.bytes_of[i] for i, _ in run)
                       for wanted, run in groupby(zip(own, learn), itemgetter(1)) if wanted]
             out.append([piece.decode() for piece in pieces])
         return pa.array(out, pa.list_(pa.string()))
