@@ -22,6 +22,7 @@ from retailcast.session import materialize
 
 # All but ASCII letters and digits separates words; what is not ASCII belongs to them.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PHRASE = 10
 NEAR_SHARE = 0.8
@@ -119,9 +120,10 @@ def contamination(documents: DataFrame, benchmark: DataFrame, text: str = "text"
     in exact matches), ``items``, ``near_items`` and ``contaminated``."""
     found = matches(documents, benchmark, text)
     none = F.array().cast("array<string>")
-    # Counting needs no list of words: what remains of each is one character.
-    marks = F.regexp_replace(F.translate(F.coalesce(F.col(text), F.lit("")), UPPER, LOWER), WORD, "0")
-    n_words = F.length(marks) - F.length(F.translate(marks, "0", ""))
+    # Counting needs no list of words: each becomes one character that no
+    # separator is.
+    marks = F.regexp_replace(F.coalesce(F.col(text), F.lit("")), ANY_CASE_WORD, "0")
+    n_words = F.length(marks) - F.length(F.replace(marks, F.lit("0"), F.lit("")))
     return (documents.select(*keep, text_key(F.col(text)).alias("text_key"), n_words.cast("long").alias("n_words"))
             .join(found, "text_key", "left")
             .select(*keep, "n_words", F.coalesce(covered(F.col("hits")), F.lit(0)).cast("long").alias("n_hit"),
