@@ -21,7 +21,6 @@ class TrialGrid:
     patience: int = 150
     feature_fraction: float = 0.75
     bagging_fraction: float = 0.75
-    bagging_freq: int = 5
     seed: int = 10
 
 

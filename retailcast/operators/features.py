@@ -30,9 +30,6 @@ LAGGED = ["item_cnt", "transaction_nb", "mean_price", "item_cnt_mean_city",
 DIMENSION_CODES = ["shop_category", "shop_city", "item_category_id", "subtype_code",
                    "type_code"]
 
-DROPPED = ["transaction_nb", "transaction", "mean_price", "item_name", "first_sale_date",
-           "item_cnt_mean_shop_cat", "item_cnt_mean_item", "item_cnt_mean_city"]
-
 
 def lag_names(col: str, lags: tuple[int, ...]) -> list[str]:
     return [f"{col}_lag{n}" for n in lags]

@@ -70,7 +70,10 @@ def period_grid(monthly: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
         # The grid is born hash-partitioned by item: the zero-fill join can then
         # move only the monthly measures to it (with co-partitioning on a
         # subset of join keys allowed), and the item windows need no shuffle.
-        by_item = month_items.repartition(i)
+        # Its input is tiny and its output large: the partition count is given,
+        # for adaptive execution would size it by the input and use one task.
+        partitions = int(monthly.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        by_item = month_items.repartition(partitions, i)
         return by_item.join(F.broadcast(month_shops), p).select(p, s, i)
     # Salted equi-join: each month's items are spread over `n` buckets and the
     # month's shops are copied into every bucket, so no task holds a whole month.

@@ -453,43 +453,13 @@ def refresh_month_features_job(spark: SparkSession, data_dir: str, store_dir: st
 def assemble_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows as model inputs, with the clipped label and the split."""
     from . import forecast_job
-    return forecast_job.model_inputs_of(spark, data_dir)
+    return forecast_job.assembled_features(spark, data_dir)
 
 
-def train_boosted_trees_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chosen trial's boosted-tree model: settings, trees and training RMSE."""
+def forest_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fitted forecast for every pair ID by a random forest."""
     from . import forecast_job
-    return forecast_job.chosen_model_summary(spark, data_dir)
-
-
-def early_stopping_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation RMSE per trial and round, with each trial's kept round."""
-    from . import forecast_job
-    return forecast_job.early_stopping_curves(spark, data_dir)
-
-
-def holdout_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trial log of the holdout search."""
-    from . import forecast_job
-    return forecast_job.holdout_search_log(spark, data_dir)
-
-
-def best_trial_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The winning trial of the search log."""
-    from . import forecast_job
-    return forecast_job.best_trial(forecast_job.holdout_search_log(spark, data_dir))
-
-
-def predict_horizon_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chosen model's raw forecast for every distinct pair to forecast."""
-    from . import forecast_job
-    return forecast_job.horizon_predictions(spark, data_dir)
-
-
-def validation_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chosen model's clipped validation-month predictions next to the labels."""
-    from . import forecast_job
-    return forecast_job.validation_predictions(spark, data_dir)
+    return forecast_job.forest_forecast(spark, data_dir)
 
 
 def forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,11 +61,7 @@ def storage_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the storage root for one run of a job."""
     root = storage_root(spark)
-    return os.path.join(_strip_scheme(root), f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df, name: str = "stage"):

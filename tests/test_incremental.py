@@ -37,3 +37,15 @@ def test_validation_splits_every_row(spark, odd_dir, scratch):
     assert quarantine.count() + clean.count() == sales.count()
     expected = cleaning.clean_sales(sales, read_table(spark, odd_dir, "forecast_pairs"))
     assert_same_rows(clean.select(*expected.columns), expected.toPandas())
+
+
+def test_month_that_lost_all_sales_is_gone_from_the_totals(spark, scratch):
+    schema = ("date_block_num bigint, shop_id bigint, item_id bigint, item_cnt_day double")
+    before = spark.createDataFrame([(1, 5, 7, 2.0), (2, 5, 7, 3.0)], schema)
+    table = f"{scratch}/units"
+    incremental.store_monthly_totals(before, table)
+    changes = incremental.merge_late_sales(spark, before.filter("date_block_num = 2"), table, scratch)
+    assert [(r.date_block_num, r.units_after) for r in changes.collect()] == [(1, None)]
+    assert [r.date_block_num for r in incremental.read_totals(spark, table).collect()] == [2]
+    incremental.merge_late_sales(spark, before, table, scratch)
+    assert incremental.read_totals(spark, table).count() == 2

@@ -4,6 +4,10 @@ and the lags."""
 
 import re
 
+from pyspark.sql import functions as F
+
+from retailcast.operators import panel
+from retailcast.plans import queries
 from retailcast.plans.feature_job import build_features
 from retailcast.sources.tables import read_tables
 
@@ -37,3 +41,9 @@ def test_zero_fill_never_shuffles_the_grid_by_all_keys(spark, sf_small):
     assert not any("shop_id" in e and "item_id" in e for e in exchanges)
     assert any(re.search(r"hashpartitioning\(item_id#\d+L, \d+\), ENSURE_REQUIREMENTS", e)
                for e in exchanges)
+
+
+def test_grid_is_spread_over_tasks(spark, sf_small):
+    monthly = queries.monthly_sales_job(spark, sf_small)
+    rows = panel.period_grid(monthly).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert rows.max() < 0.5 * rows.sum()
