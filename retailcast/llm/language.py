@@ -122,7 +122,7 @@ class LanguageModel:
         langs = sorted(table["lang"].unique())
         totals = np.zeros((len(langs), BUCKETS))
         totals[np.searchsorted(langs, table["lang"]), table["bucket"]] = table["n"]
-        totals += 0.1
+        totals += 0.01
         return cls(langs, np.log(totals / totals.sum(axis=1, keepdims=True)).astype(np.float32))
 
     def predict(self, text: Column, spark) -> Column:
@@ -189,8 +189,8 @@ def predict_batch(texts: pa.Array, langs: list[str], logs: np.ndarray) -> pa.Arr
     n, k = len(texts), len(langs)
     found = np.zeros((n, k + 1))
     data, offsets = scan.text_buffers(texts)
-    # The rest's n-grams are as likely as a hundredth of an even spread.
-    table = np.vstack([logs, np.full((1, BUCKETS), -np.log(BUCKETS) - 4.6, np.float32)]) / len(ORDERS)
+    # The rest's n-grams are a tenth as likely as in an even spread.
+    table = np.vstack([logs, np.full((1, BUCKETS), -np.log(BUCKETS) - 2.3, np.float32)]) / len(ORDERS)
     table = np.hstack([table, np.zeros((k + 1, 1), table.dtype)]).astype(np.float32)  # for index -1
     for first, last in scan.blocks(offsets, BLOCK_BYTES):
         text, starts, buckets = _grams(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])

@@ -75,12 +75,12 @@ MENTIONS = "array<struct<start:int,end:int,value:string,form:string,cue:string,k
 
 def mentions(text: Column, base: Column) -> Column:
     """All candidate numbers with their pattern: the word before and the number's
-    form (its digits as 9). ``kind`` is that of a base span over the same digits."""
+    form (its digits as 9, without a leading plus sign). ``kind`` is that of a base span over the same digits."""
     def describe(s: Column) -> Column:
         seed = F.filter(base, lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"]))
         return F.struct(
             s["start"].alias("start"), s["end"].alias("end"), _digits(s["match"]).alias("value"),
-            F.regexp_replace(s["match"], "[0-9]", "9").alias("form"),
+            F.regexp_replace(F.regexp_replace(s["match"], "^[+(]+", ""), "[0-9]", "9").alias("form"),
             F.lower(F.regexp_extract(F.substring(s["before"], -60, 60), r"([^\s:=#]{1,40})[\s:=#]{0,9}$", 1)).alias("cue"),
             F.get(seed, F.lit(0))["kind"].alias("kind"))
 
