@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ForecastConfig
 from ..functions.calendar import month_index_of_date
+from ..session import materialize
 from .cleaning import mapped_key, price_ok, units_ok
 from .joins import bounded_broadcast
 
@@ -52,9 +53,10 @@ def top_items_per_month(clean: DataFrame, k: int = 10, cfg: ForecastConfig = DEF
 
     The rank filter lets Spark keep only the top k per month in each task
     before the shuffle (a window group limit), so a month never sits whole in
-    one task.
+    one task. The units per item are written once, for ranks and totals.
     """
-    per_item = clean.groupBy("date_block_num", "item_id").agg(F.sum("item_cnt_day").alias("units"))
+    per_item = materialize(clean.groupBy("date_block_num", "item_id").agg(
+        F.sum("item_cnt_day").alias("units")), "item-months")
     w = Window.partitionBy("date_block_num").orderBy(F.desc("units"), F.asc("item_id"))
     top = per_item.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     totals = per_item.groupBy("date_block_num").agg(F.sum("units").alias("_total"))
@@ -94,22 +96,25 @@ def shop_activity(sales: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
 
 def price_quantiles_by_category(sales: DataFrame, catalog: DataFrame,
                                 cfg: ForecastConfig = DEFAULT,
-                                accuracy: int = 10000) -> DataFrame:
+                                sketch_size: int = 2048) -> DataFrame:
     """Approximate median and 95th percentile price per item category, over
     rows with valid units and a positive price (no upper bound, all shops).
 
-    The quantile sketches merge partially before the shuffle.
+    Prices are sketched per item, so the catalogue joins one row per item and
+    a hot item is one sketch; the sketches of a category are then merged.
     """
     rows = sales.filter(F.col("item_id").isNotNull() & units_ok(cfg)
                         & (F.col("item_price") > cfg.price_low))
+    per_item = rows.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.max("item_price").alias("max_price"),
+        F.kll_sketch_agg_double("item_price", sketch_size).alias("prices"))
     cats = bounded_broadcast(catalog.select("item_id", "item_category_id"), cfg.broadcast_max_rows)
-    q = F.percentile_approx("item_price", [0.5, 0.95], accuracy)
-    out = (rows.select("item_id", "item_price").join(cats, "item_id", "left")
-           .groupBy("item_category_id")
-           .agg(F.count(F.lit(1)).alias("lines"), q.alias("_q"),
-                F.max("item_price").alias("max_price")))
-    return out.select("item_category_id", "lines", F.col("_q")[0].alias("p50"),
-                      F.col("_q")[1].alias("p95"), "max_price")
+    out = (per_item.join(cats, "item_id", "left").groupBy("item_category_id")
+           .agg(F.sum("lines").alias("lines"), F.max("max_price").alias("max_price"),
+                F.kll_merge_agg_double("prices", sketch_size).alias("prices")))
+    return out.select("item_category_id", "lines",
+                      F.kll_sketch_get_quantile_double("prices", F.lit(0.5)).alias("p50"),
+                      F.kll_sketch_get_quantile_double("prices", F.lit(0.95)).alias("p95"), "max_price")
 
 
 def approx_hot_items(sales: DataFrame, min_share: float = 0.015) -> DataFrame:
@@ -289,11 +294,10 @@ def item_price_outliers(sales: DataFrame, factor: float = 3.0, cfg: ForecastConf
     Rows: item present, valid units, price above 0 (no upper bound, all
     shops). The per-item median is approximate (quantile sketches merged
     partially before the shuffle); the medians are written once and joined
-    back to the lines by broadcast while they fit, else by a shuffle join.
-    One row per item with at least one such line: its lines, median price,
-    outlier lines and highest price.
+    to the lines per item and price, by broadcast while they fit, else by a
+    shuffle join. One row per item with at least one such line: its lines,
+    median price, outlier lines and highest price.
     """
-    from ..session import materialize
     rows = sales.filter(F.col("item_id").isNotNull() & units_ok(cfg)
                         & (F.col("item_price") > cfg.price_low)).select("item_id", "item_price")
     medians = materialize(rows.groupBy("item_id").agg(
@@ -301,8 +305,9 @@ def item_price_outliers(sales: DataFrame, factor: float = 3.0, cfg: ForecastConf
         F.percentile_approx("item_price", 0.5, accuracy).alias("median_price"),
         F.max("item_price").alias("max_price")), "item-medians")
     side = bounded_broadcast(medians, cfg.broadcast_max_rows)
-    flagged = (rows.join(side.select("item_id", "median_price"), "item_id")
+    per_price = rows.groupBy("item_id", "item_price").agg(F.count(F.lit(1)).alias("n"))
+    flagged = (per_price.join(side.select("item_id", "median_price"), "item_id")
                .filter(F.col("item_price") > F.col("median_price") * factor)
-               .groupBy("item_id").agg(F.count(F.lit(1)).alias("outlier_lines")))
+               .groupBy("item_id").agg(F.sum("n").alias("outlier_lines")))
     return (medians.join(flagged, "item_id")
             .select("item_id", "lines", "median_price", "outlier_lines", "max_price"))

@@ -82,8 +82,8 @@ def validate_daily_sales_job(spark: SparkSession, data_dir: str,
     """Split daily sales into a quarantine (each row with its first failing
     rule) and the clean rows; both are written, the quarantine is returned."""
     out_dir = out_dir or new_run_dir(spark, "validated-sales")
+    # Two scans of the sales cost less than a written copy of them.
     checked = cleaning.check_daily_sales(_sales(spark, data_dir), _pairs(spark, data_dir))
-    checked = checkpointed(spark, checked)
     write_parquet(checked.filter(F.col("reason").isNotNull()), f"{out_dir}/quarantine")
     write_parquet(checked.filter(F.col("reason").isNull()).drop("reason")
                   .withColumn("shop_id", cleaning.mapped_key("shop_id", DEFAULT.shop_aliases)),
@@ -383,8 +383,8 @@ def build_submission_job(spark: SparkSession, data_dir: str, out_dir: str | None
     """Submission from a stand-in forecast (the pair's units in the validation
     month), written as CSV with a header ordered by ID and read back."""
     monthly = panel.monthly_sales(_clean(spark, data_dir, cfg), cfg)
-    last = monthly.filter(F.col(cfg.period) == cfg.validation_period).select(
-        cfg.shop, cfg.item, F.col("item_cnt").alias("prediction"))
+    last = checkpointed(spark, monthly.filter(F.col(cfg.period) == cfg.validation_period).select(
+        cfg.shop, cfg.item, F.col("item_cnt").alias("prediction")))
     sub = evaluation.build_submission(_pairs(spark, data_dir), last, cfg=cfg)
     out = out_dir or new_run_dir(spark, "submission")
     write_csv(sub, out, order_by=["ID"])
@@ -425,13 +425,13 @@ LATE_SALES_CUTOFF = "2015-11-01 00:00:00"
 def merge_late_sales_job(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                          cutoff: str = LATE_SALES_CUTOFF) -> DataFrame:
     """Store the monthly totals of rows loaded before ``cutoff``, then merge
-    all rows (late ones included) into it; return the keys that changed."""
+    the rows loaded since into it; return the keys that changed."""
     from ..operators import incremental
     work_dir = work_dir or new_run_dir(spark, "late-sales")
     clean = _clean(spark, data_dir)
     table = f"{work_dir}/monthly_units"
     incremental.store_monthly_totals(incremental.loaded_before(clean, cutoff), table)
-    return incremental.merge_late_sales(spark, clean, table, work_dir)
+    return incremental.merge_late_sales(spark, clean, table, work_dir, since=cutoff)
 
 
 def refresh_month_features_job(spark: SparkSession, data_dir: str, store_dir: str | None = None,

@@ -15,8 +15,8 @@ CFG = replace(DEFAULT, city_corrections=(("!Якутск", "Якутск"),))
 T0 = dt.datetime(2015, 1, 1)
 
 
-@pytest.fixture(scope="module")
-def feature_rows(spark):
+def build_rows(spark, more_units_in=None):
+    """Feature rows by key; units of one month may be raised."""
     shops = spark.createDataFrame([(0, "!Якутск Mall Old"), (2, "Alpha Mall North"),
                                    (9, "Beta Kiosk One"), (57, "Якутск Mall Centre")],
                                   "shop_id bigint, shop_name string")
@@ -30,6 +30,7 @@ def feature_rows(spark):
              (1, 57, 0, 100.0, 30.0), (1, 2, 0, 100.0, 2.0), (2, 2, 1, 50.0, 3.0),
              (3, 57, 0, 120.0, 5.0), (3, 2, 1, 60.0, 6.0), (3, 9, 2, 10.0, 1.0),
              (3, 2, 0, 100.0, -1.0), (3, 2, 0, 50001.0, 1.0)]
+    sales = [(m, s, i, p, c + 7 if m == more_units_in and c > 0 else c) for m, s, i, p, c in sales]
     daily = spark.createDataFrame([("15.01.2013", m, s, i, p, c, T0) for m, s, i, p, c in sales],
                                   "date string, date_block_num bigint, shop_id bigint, item_id bigint, "
                                   "item_price double, item_cnt_day double, loaded_at timestamp_ntz")
@@ -38,6 +39,21 @@ def feature_rows(spark):
             for r in build_features(spark, tables, CFG).collect()}
 
 
+@pytest.fixture(scope="module")
+def feature_rows(spark):
+    return build_rows(spark)
+
+
+def test_a_month_does_not_leak_into_its_own_predictors(spark, feature_rows):
+    changed = build_rows(spark, more_units_in=3)
+    for key, row in feature_rows.items():
+        before, after = row.asDict(), changed[key].asDict()
+        label = before.pop("item_cnt"), after.pop("item_cnt")
+        assert (before == after) == (key[0] == 3 or key == (34, 2, 2))
+        assert label[0] == label[1] or key[0] == 3
+    assert changed[(3, 2, 1)].item_cnt == 13
+
+
 EXPECTED = [
     # keys, item_cnt, lag1, lag2, lag3, mean_price_lag1, mean_item_lag1, trend, trend1, trend2, age, new
     ((3, 2, 0), 0, 2, 0, 0, 100, 16, 2 / 3, 0, 0, 3, False),
