@@ -51,6 +51,13 @@ def test_near_duplicates_match_all_pairs(spark, documents):
         for at in rng.sample(range(300), 5):
             copy[at] = f"new{i}"
         texts.append(" ".join(copy))
+    # Texts too far from that one, each joined to the others by a text in between.
+    for i in range(8):
+        copy = list(base)
+        for n, at in enumerate(rng.sample(range(0, 300, 6), 11)):
+            copy[at] = f"far{i}"
+            if n in (5, 10):
+                texts.append(" ".join(copy))
     texts += [texts[0], None, "", "one", "one", "one two", "a a a a a a a a a a"]
 
     def shingles(text):
@@ -75,6 +82,23 @@ def test_near_duplicates_match_all_pairs(spark, documents):
     assert near_duplicates.classes(documents([])).count() == 0
 
 
+def test_search_between_components_misses_no_similar_pair(spark):
+    rng = random.Random(8)
+    quoted = list(range(12))  # shingles that all texts have
+    sets = []
+    for family in range(6):
+        own = rng.sample(range(100, 100_000), 20)
+        sets += [quoted + own[:20 - cut] + rng.sample(range(100_000, 200_000), added)
+                 for cut, added in [(0, 0), (1, 1), (2, 0), (3, 4), (0, 7), (6, 0)]]
+    rows = [(i, i % 5, s) for i, s in enumerate(sets)] + [(len(sets), 9, [1]), (len(sets) + 1, 9, [])]
+    texts = spark.createDataFrame(rows, "node long, component long, shingles array<long>")
+    found = {(r.a, r.b) for r in near_duplicates.joining_candidates(texts).collect()}
+    close = {(i, j) for (i, x), (j, y) in combinations(enumerate(map(set, sets)), 2)
+             if i % 5 != j % 5 and len(x & y) >= 0.8 * len(x | y)}
+    assert close and close <= found
+    assert all(i // 6 == j // 6 for i, j in found)
+
+
 def test_components(spark):
     rng = random.Random(3)
     edges = [(rng.randint(0, 200), rng.randint(0, 200)) for _ in range(130)] + [(5, 5), (None, 7)]
