@@ -2,7 +2,8 @@
 
 Markup is stripped into lines, one for each block of the page. Menus, forms,
 adverts and the like leave blank lines, as do blocks outside the article where a
-page marks one that holds most of the text. The text lengths of each three
+page marks one that holds most of the text. Inside that article they leave
+nothing, so that it stays one stretch. The text lengths of each three
 consecutive lines are summed. Where this sum dives to zero, a stretch of text ends;
 a stretch is main text if the sum surges over a threshold in it, and is then kept
 whole, short first and last lines included.
@@ -93,7 +94,7 @@ def page_lines(html: str) -> list[tuple[str, bool, bool]]:
         end_line()
         if i == part_until:
             part_until = 0
-            lines.append(("", False, True))
+            lines.append(("", article_until > 0, True))
         if i == article_until:
             article_until = 0
         if tag[2] or i not in closes:
@@ -120,7 +121,9 @@ def main_text(html: str | None) -> str:
     marked = 2 * inside >= total > 0
     kept: list[str] = []
     for text, article, part in lines:
-        # A part leaves as many blank lines as a dive needs.
+        if part and article and marked:
+            continue
+        # Any other part leaves as many blank lines as a dive needs.
         kept += [text] if not part and (article or not marked) else [""] * LINES
     kept += [""] * LINES
     sums = [sum(map(len, kept[i:i + LINES])) for i in range(len(kept) - LINES + 1)]

@@ -138,6 +138,15 @@ def test_page_text():
     assert [main_text.main_text(x) for x in (None, "", "<p>", "<p>Hi", "a < b", "<div")] == ["", "", "", "Hi", "a < b", "<div"]
 
 
+def test_parts_inside_an_article_do_not_divide_it():
+    # Made-up page with a button, an advert and a form between short blocks.
+    long = "A sentence that is repeated to be long enough for the main text of a page. " * 3
+    page = f"""<body><nav>Home</nav><article><h1>Short headline</h1><button>Share</button><p>{long}</p>
+      <div class="advert"><p>Buy now</p></div><p>Short end.</p><form>Your address</form></article>
+      <p>Outside.</p><footer>Imprint</footer></body>"""
+    assert main_text.main_text(page) == f"Short headline {long}Short end."
+
+
 def test_secrets_need_their_complements(spark, documents):
     # Made-up credentials.
     weak = "Qm9vVGhpczEyMzQ1Njc4OTAxAa"
