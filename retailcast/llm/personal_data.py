@@ -4,9 +4,11 @@ E-mail addresses, IP addresses, card and phone numbers are found by their form.
 They are the seeds from which further identifiers are learned: the word before a
 number and the number's form make a lexical pattern. Patterns and numbers form a
 graph, whose edges are the occurrences in the corpus. A pattern is as credible
-as the numbers it introduces, a number as credible as the patterns around it;
-a few rounds of aggregation settle both. Numbers in the place of a credible
-pattern are reported with the kind of its seeds.
+as the numbers it introduces, a number as credible as the patterns around it.
+Numbers accepted in one round are seeds of further patterns in the next. A word
+that mostly introduces one kind vouches for other forms with as many digits as
+that kind may have. Numbers in the place of a credible pattern are reported with
+the kind of its seeds.
 
 Null texts count as empty. Positions are code points, ends exclusive.
 """
@@ -32,6 +34,8 @@ NUMBER = r"(?<![A-Za-z0-9.+_-])[+(]{0,2}[0-9](?:[\x20().-]{0,2}[0-9]){5,}+(?![A-
 ROUNDS = 3
 MIN_SEEDS = 5
 MIN_CONFIDENCE = 0.8
+# How many digits a number may have, for kinds that are written in many forms.
+DIGITS = {"phone": (9, 15), "card": (12, 19)}
 
 
 def _digits(value: Column) -> Column:
@@ -50,7 +54,7 @@ def passes_luhn(digits: Column) -> Column:
 
 def _is_card(span: Column) -> Column:
     digits = _digits(span["match"])
-    return F.when(F.length(digits).between(12, 19), passes_luhn(digits)).otherwise(F.lit(False))
+    return F.when(F.length(digits).between(*DIGITS["card"]), passes_luhn(digits)).otherwise(F.lit(False))
 
 
 def _is_ip(span: Column) -> Column:
@@ -64,7 +68,7 @@ def base_spans(text: Column) -> Column:
     none = F.array().cast(SPANS)
     email = F.when(F.contains(text, F.lit("@")), labelled(match_spans(text, EMAIL), "email", 0)).otherwise(none)
     phone = F.when(F.contains(text, F.lit("+")), labelled(
-        match_spans(text, PHONE), "phone", 3, lambda s: F.length(_digits(s["match"])).between(9, 15))).otherwise(none)
+        match_spans(text, PHONE), "phone", 3, lambda s: F.length(_digits(s["match"])).between(*DIGITS["phone"]))).otherwise(none)
     numbers = F.when(text.rlike("[0-9]"), F.concat(
         labelled(match_spans(text, IP), "ip", 1, _is_ip), labelled(match_spans(text, CARD), "card", 2, _is_card))).otherwise(none)
     return F.concat(email, numbers, phone).cast(SPANS)
@@ -88,6 +92,28 @@ def mentions(text: Column, base: Column) -> Column:
         F.array().cast(MENTIONS)).cast(MENTIONS)
 
 
+def _score(credited: DataFrame) -> DataFrame:
+    """Credible patterns (cue, form, kind, confidence), one kind each, from edges
+    with the ``kind`` of their number and the ``credit`` of that."""
+    sums = materialize(credited.groupBy("cue", "form", "kind").agg(
+        F.count("*").alias("n"), F.sum("credit").alias("credit"),
+        F.count_if(F.col("credit") >= MIN_CONFIDENCE).alias("seeds")), "pattern-sums")
+    # A pattern stands for the kind that most of its seeds have.
+    found = sums.groupBy("cue", "form").agg(F.sum("n").alias("n"), F.max(F.struct("seeds", "kind", "credit")).alias("top")).select(
+        "cue", "form", "top.kind", "top.seeds", (F.col("top.credit") / F.col("n")).alias("confidence"))
+    for kind, (least, most) in DIGITS.items():
+        plausible = sums.where(F.length(_digits(F.col("form"))).between(least, most))
+        same = F.col("kind") == kind
+        cues = plausible.groupBy("cue").agg(
+            F.sum(F.when(same, F.col("seeds")).otherwise(0)).alias("seeds"),
+            (F.sum(F.when(same, F.col("credit")).otherwise(0.0)) / F.sum("n")).alias("confidence"))
+        found = found.union(plausible.select("cue", "form").distinct().join(cues, "cue").select(
+            "cue", "form", F.lit(kind).alias("kind"), "seeds", "confidence"))
+    return materialize(found.where((F.col("seeds") >= MIN_SEEDS) & (F.col("confidence") >= MIN_CONFIDENCE))
+                       .groupBy("cue", "form").agg(F.max(F.struct("confidence", "kind")).alias("top"))
+                       .select("cue", "form", "top.kind", "top.confidence"), "pattern-scores")
+
+
 def credible_patterns(found: DataFrame) -> DataFrame:
     """Patterns (cue, form, kind) whose numbers are mostly of one kind.
 
@@ -95,26 +121,23 @@ def credible_patterns(found: DataFrame) -> DataFrame:
     number, so copies of a document add no weight and hot words are summed
     before they move.
     """
-    edges = materialize(found.where(F.length("cue") > 0).groupBy("cue", "form", "value").agg(F.max("kind").alias("kind")),
+    edges = materialize(found.where(F.length("cue") > 0).groupBy("cue", "form", "value").agg(F.max("kind").alias("seed")),
                         "pattern-edges")
-    # A pattern stands for the kind that most of its seeds have.
-    votes = edges.where("kind is not null").groupBy("cue", "form", "kind").agg(F.count("*").alias("seeds"))
-    named = votes.groupBy("cue", "form").agg(F.max(F.struct("seeds", "kind")).alias("top")).select(
-        "cue", "form", "top.kind", "top.seeds").where(F.col("seeds") >= MIN_SEEDS)
-    graph = materialize(edges.withColumnRenamed("kind", "seed").join(named, ["cue", "form"]), "pattern-graph")
-    # Seeds are certain. Another number is believed as far as its other patterns
-    # are: what a pattern says of its own numbers is no evidence for the pattern.
-    seeded = F.when(F.col("seed").isNotNull(), (F.col("seed") == F.col("kind")).cast("double"))
-    edges = graph.withColumn("credit", F.coalesce(seeded, F.lit(0.0)))
-    for _ in range(ROUNDS):
-        patterns = materialize(edges.groupBy("cue", "form", "kind").agg(F.avg("credit").alias("confidence")),
-                               "pattern-scores")
-        doubted = graph.join(patterns, ["cue", "form", "kind"]).withColumn(
-            "doubt", F.log(F.greatest(1 - F.col("confidence"), F.lit(1e-9))))
-        numbers = doubted.groupBy("value", "kind").agg(F.sum("doubt").alias("doubts"))
-        edges = doubted.join(numbers, ["value", "kind"]).withColumn(
-            "credit", F.coalesce(seeded, 1 - F.exp(F.col("doubts") - F.col("doubt"))))
-    return patterns.where(F.col("confidence") >= MIN_CONFIDENCE)
+    # Seeds are certain.
+    patterns = _score(edges.withColumn("kind", F.col("seed")).withColumn("credit", F.col("seed").isNotNull().cast("double")))
+    for _ in range(ROUNDS - 1):
+        # Another number is believed as far as the words before it elsewhere are:
+        # what a word says of its own numbers is no evidence for its patterns.
+        said = materialize(edges.where("seed is null").join(patterns, ["cue", "form"]).groupBy("value", "kind", "cue").agg(
+            F.log(F.greatest(1 - F.max("confidence"), F.lit(1e-9))).alias("doubt")), "pattern-numbers")
+        numbers = said.groupBy("value", "kind").agg(F.sum("doubt").alias("doubts")).groupBy("value").agg(
+            F.min(F.struct("doubts", "kind")).alias("top")).select("value", "top.kind", "top.doubts")
+        believed = edges.join(numbers, "value", "left").join(said, ["value", "kind", "cue"], "left")
+        credit = F.coalesce(1 - F.exp(F.col("doubts") - F.coalesce("doubt", F.lit(0.0))), F.lit(0.0))
+        patterns = _score(believed.select(
+            "cue", "form", F.coalesce("seed", "kind").alias("kind"),
+            F.when(F.col("seed").isNotNull(), 1.0).otherwise(credit).alias("credit")))
+    return patterns
 
 
 def find_personal_data(documents: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

@@ -172,6 +172,17 @@ def test_personal_data_learns_patterns(spark, documents):
     assert [(s.kind, s.start, s.end) for s in rows[12].learned] == [("learned_phone", 12, 26)]
 
 
+def test_personal_data_learns_from_what_it_learned(spark, documents):
+    # Made-up numbers. National forms follow a known word; another word only stands before these.
+    texts = [f"please call +1 (555) 010-{i:04d} today" for i in range(100)]
+    texts += [f"please call 555-010-{i:04d} today" for i in range(6)]
+    texts += [f"or ring 555-010-{i:04d} today" for i in range(7)]
+    texts += [f"order 555-010-{i:04d} came" for i in (1, *range(50, 60))]
+    rows = personal_data.find_personal_data(documents(texts)).orderBy("doc_id").collect()
+    assert [[(s.kind, s.start, s.end) for s in r.learned] for r in rows] == (
+        [[]] * 100 + [[("learned_phone", 12, 24)]] * 6 + [[("learned_phone", 8, 20)]] * 7 + [[]] * 11)
+
+
 def test_url_aliases(spark):
     rules = spark.createDataFrame([("bad.org", "/", "block"), ("good.bad.org", "/", "allow")], "host string, path string, verdict string")
     pages = [(1, "http://bad.org/1", None), (2, "https://a.org/x?utm_source=q#t", '<link href="http://bad.org/1/" rel=canonical>'),
