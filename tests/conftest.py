@@ -8,6 +8,7 @@ from retailcast.session import build_session
 TABLES = ["daily_sales", "item_catalog", "item_categories", "shops", "forecast_pairs", "sales_feed"]
 
 
+@pytest.fixture(scope="session")
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
@@ -24,13 +25,13 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sf_small():
-    return os.path.join(data_root(), "sf0.001")
+def sf_small(data_root):
+    return os.path.join(data_root, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def odd_dir():
-    return os.path.join(data_root(), "odd")
+def odd_dir(data_root):
+    return os.path.join(data_root, "odd")
 
 
 @pytest.fixture

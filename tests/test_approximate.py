@@ -24,9 +24,8 @@ clean AS (
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_grid_size_estimate_within_three_percent(spark, folder):
-    from conftest import data_root
-    d = f"{data_root()}/{folder}"
+def test_grid_size_estimate_within_three_percent(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
     exact = duck_rows(d, CLEAN + """SELECT date_block_num, count(DISTINCT shop_id) AS s,
         count(DISTINCT item_id) AS i FROM clean WHERE date_block_num >= 0 GROUP BY 1""")
     want = {int(r.date_block_num): (r.s, r.i) for r in exact.itertuples()}
@@ -39,9 +38,8 @@ def test_grid_size_estimate_within_three_percent(spark, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_hot_items(spark, folder):
-    from conftest import data_root
-    d = f"{data_root()}/{folder}"
+def test_hot_items(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
     exact = duck_rows(d, """SELECT item_id, count(*) AS n, count(*) / sum(count(*)) OVER () AS share
         FROM daily_sales WHERE item_id IS NOT NULL GROUP BY item_id""")
     total = exact.n.sum()
@@ -57,9 +55,8 @@ def test_hot_items(spark, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_price_quantile_ranks(spark, folder):
-    from conftest import data_root
-    d = f"{data_root()}/{folder}"
+def test_price_quantile_ranks(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
     rows = duck_rows(d, """SELECT c.item_category_id, s.item_price FROM daily_sales s
         LEFT JOIN item_catalog c ON s.item_id = c.item_id
         WHERE s.item_id IS NOT NULL AND s.item_cnt_day > 0 AND s.item_cnt_day < 1000 AND s.item_price > 0""")
@@ -81,9 +78,8 @@ def test_price_quantile_ranks(spark, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_item_price_outliers(spark, folder):
-    from conftest import data_root
-    d = f"{data_root()}/{folder}"
+def test_item_price_outliers(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
     rows = duck_rows(d, """SELECT item_id, item_price FROM daily_sales
         WHERE item_id IS NOT NULL AND item_cnt_day > 0 AND item_cnt_day < 1000 AND item_price > 0""")
     prices = {}
