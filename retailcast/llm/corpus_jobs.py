@@ -19,6 +19,7 @@ from retailcast.llm import (
     personal_data,
     quality,
     secret_scan,
+    source_divergence,
     url_filter,
 )
 from retailcast.llm.bpe import Codec
@@ -121,3 +122,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
                         F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def source_divergence_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language diverge, and the words that set each apart."""
+    return source_divergence.divergence(table(spark, folder, "documents")).select(
+        "lang", "source", "part", "item", "value", "rank")
