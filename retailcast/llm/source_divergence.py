@@ -22,62 +22,134 @@ A source without words takes part in the pairs. An empty table gives no rows.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailcast.llm import textscan as scan
 from retailcast.operators.joins import bounded_broadcast
 from retailcast.session import materialize
 
 MIN_DOCUMENTS = 30
 TOP = 50
 PRIOR = 5
-SCALE = 1_000_000_000
+SCALE_STEPS = 3  # shares are in thousandths of thousandths of thousandths
 BROADCAST_ROWS = 100_000
-# Counts held by a task before it passes them on.
-HELD_COUNTS = 300_000
+# Texts are split into words in blocks of about this many bytes.
+BLOCK_BYTES = 2 << 20
+# Rows that a task sums up before it passes them on.
+HELD_ROWS = 500_000
+# Words compared at once with those kept before them.
+BLOCK = 256
 
 _LETTERS = bytes(b if b >= 0x80 or bytes([b]).isalpha() else 0x20 for b in range(256)).lower()
-_COUNTS = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()),
-                     ("n", pa.int64()), ("docs", pa.int64())])
 
 
-def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences and documents of each word per language and source, summed up
-    within the task; an empty word stands for the group itself."""
-    held: dict[tuple[str, str], tuple[Counter, Counter]] = {}
-
-    def flush():
-        for (lang, source), (counts, docs) in held.items():
-            terms = [t.decode() for t in docs]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(terms), pa.string()), pa.array([source] * len(terms), pa.string()),
-                 pa.array(terms, pa.string()), pa.array([counts[t] for t in docs], pa.int64()),
-                 pa.array(list(docs.values()), pa.int64())], schema=_COUNTS)
-        held.clear()
-
+def word_counts(groups: np.ndarray, texts: pa.Array) -> Iterator[pa.Table]:
+    """``group``, ``term``, ``n`` (occurrences) and ``docs`` of the words of each
+    block of texts; ``groups`` numbers the group of each text."""
+    data, offsets = scan.text_buffers(texts)
+    for first, last in scan.blocks(offsets, BLOCK_BYTES):
+        letters = data[offsets[first]:offsets[last]].tobytes().translate(_LETTERS)
+        part = pa.LargeStringArray.from_buffers(last - first, pa.py_buffer(offsets[first:last + 1] - offsets[first]), pa.py_buffer(letters))
+        words = pc.ascii_split_whitespace(part)
+        flat = words.flatten().dictionary_encode()
+        text = np.repeat(np.arange(first, last), words.value_lengths().to_numpy())
+        terms = max(len(flat.dictionary), 1)
+        in_text, n = np.unique(text * terms + flat.indices.to_numpy(), return_counts=True)
+        key = groups[in_text // terms] * terms + in_text % terms
+        order = np.argsort(key, kind="stable")
+        begins = np.flatnonzero(np.diff(key[order], prepend=-1))
+        if len(begins):
+            key = key[order][begins]
+            found = pa.table({"group": key // terms, "term": flat.dictionary.take(pa.array(key % terms)),
+                              "n": np.add.reduceat(n[order], begins), "docs": np.diff(begins, append=len(order))})
+            yield found.filter(pc.not_equal(found["term"], ""))
+
+
+def _summed(parts: list[pa.Table], keys: list[str]) -> pa.Table:
+    table = pa.concat_tables(parts).group_by(keys).aggregate([("n", "sum"), ("docs", "sum")])
+    return table.rename_columns([*keys, "n", "docs"]) if table.column_names[0] == keys[0] else \
+        table.rename_columns(["n", "docs", *keys])
+
+
+def counting(blocks: int):
+    """A task's word counts per language and source, dealt to ``blocks`` by a hash of
+    the word: few rows with long lists."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers: dict[tuple[str, int], int] = {}
+        held: list[pa.Table] = []
+
+        def deal(table: pa.Table) -> pa.RecordBatch:
+            data, offsets = scan.text_buffers(table["term"].combine_chunks())
+            block = (scan.span_hashes(data, offsets[:-1], offsets[1:]) % np.uint64(blocks)).astype(np.int64)
+            key = block * len(numbers) + table["group"].to_numpy()
+            order = np.argsort(key, kind="stable")
+            begins = np.flatnonzero(np.diff(key[order], prepend=-1))
+            names, key, upto = list(numbers), key[order][begins], pa.array(np.append(begins, len(order)).astype(np.int32))
+            rows = table.take(pa.array(order)).combine_chunks()
+            lists = [pa.ListArray.from_arrays(upto, rows[c].combine_chunks().cast(kind)) for c, kind in (
+                ("term", pa.string()), ("n", pa.int64()), ("docs", pa.int64()))]
+            owners = [names[g] for g in key % len(numbers)]
+            return pa.RecordBatch.from_arrays(
+                [pa.array(key // len(numbers), pa.int32()), pa.array([o[0] for o in owners], pa.string()),
+                 pa.array([o[1] for o in owners], pa.int32()), *lists], ["block", "lang", "place", "terms", "n", "docs"])
+
+        for batch in batches:
+            owners = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+            groups = np.array([numbers.setdefault(o, len(numbers)) for o in owners], np.int64)
+            for found in word_counts(groups, batch.column(2)):
+                held.append(found)
+                if sum(map(len, held)) > 2 * HELD_ROWS:
+                    held = [_summed(held, ["group", "term"])]
+                    if len(held[0]) > HELD_ROWS:
+                        yield deal(held.pop())
+        if held:
+            yield deal(_summed(held, ["group", "term"]))
+    return count
+
+
+def keep_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of a partition's blocks that enough documents of their language hold,
+    each with its count in every source that uses it."""
+    held: list[pa.Table] = []
+    keys = ["lang", "term", "place"]
     for batch in batches:
-        langs, sources = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-        for lang, source, text in zip(langs, sources, batch.column(2).cast(pa.binary())):
-            counts, docs = held.setdefault((lang, source), (Counter(), Counter({b"": 0})))
-            words = (text.as_py() or b"").translate(_LETTERS).split()
-            counts.update(words)
-            docs.update(set(words))
-        if sum(len(docs) for _, docs in held.values()) > HELD_COUNTS:
-            yield from flush()
-    yield from flush()
-
-
-def share(count: Column, total: Column, words: Column) -> Column:
-    """The smoothed share of a word in billionths, exact for any count."""
-    wide = "decimal(20,0)"
-    part = (count + PRIOR).cast(wide) * F.lit(SCALE).cast("decimal(10,0)")
-    # Without kept words there is nothing to divide by, and no word to ask for.
-    return F.call_function("div", part, F.greatest(total + PRIOR * words, F.lit(1)).cast(wide)) + 1
+        sizes = batch.column("terms").value_lengths().to_numpy()
+        owner = pa.array(np.repeat(np.arange(len(batch)), sizes))
+        held.append(pa.table({"lang": batch.column("lang").take(owner), "term": batch.column("terms").flatten(),
+                              "place": batch.column("place").take(owner), "n": batch.column("n").flatten(),
+                              "docs": batch.column("docs").flatten()}))
+        if sum(map(len, held)) > 2 * max(HELD_ROWS, len(held[0])):
+            held = [_summed(held, keys)]
+    if not held:
+        return
+    rows = _summed(held, keys)
+    common = _summed([rows], ["lang", "term"]).filter(pc.field("docs") >= MIN_DOCUMENTS).select(["lang", "term", "n"]).rename_columns(
+        ["lang", "term", "lang_n"])
+    rows = rows.join(common, ["lang", "term"], join_type="inner").sort_by([("lang", "ascending"), ("term", "ascending")])
+    if not len(rows):
+        return
+    word = pc.binary_join_element_wise(rows["lang"], rows["term"], "\0").combine_chunks().dictionary_encode().indices.to_numpy()
+    begins = np.flatnonzero(np.diff(word, prepend=-1))
+    upto, one = pa.array(np.append(begins, len(rows)).astype(np.int32)), rows.take(pa.array(begins)).combine_chunks()
+    lists = [pa.ListArray.from_arrays(upto, rows[c].combine_chunks()) for c in ("place", "n")]
+    yield from pa.table([one["lang"], one["term"], one["lang_n"], *lists], ["lang", "term", "lang_n", "places", "n"]).to_batches()
+
+
+def shares(counts: np.ndarray, totals: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The smoothed share of each count in billionths, 1 + floor(10^9 (count + 5) /
+    (total + 5 words)), by long division: exact up to 9 * 10^15 words."""
+    whole = totals + PRIOR * words
+    share, rest = np.divmod(counts + PRIOR, whole)
+    for _ in range(SCALE_STEPS):
+        digits, rest = np.divmod(rest * 1000, whole)
+        share = share * 1000 + digits
+    return share + 1
 
 
 def skyband(group: np.ndarray, lang: np.ndarray, terms: np.ndarray, k: int = TOP) -> np.ndarray:
@@ -89,112 +161,130 @@ def skyband(group: np.ndarray, lang: np.ndarray, terms: np.ndarray, k: int = TOP
     # In this order all rivals of a word come before it. Those kept suffice to
     # count: a rival that is not kept has k kept rivals, which beat the word too.
     order = np.lexsort((place, lang, -group))
-    kept_lang, kept_place, kept = np.empty(len(order), np.int64), np.empty(len(order), np.int64), []
-    for i in order:
-        n = len(kept)
-        if n < k or np.count_nonzero((kept_lang[:n] <= lang[i]) & (kept_place[:n] < place[i])) < k:
-            kept_lang[n], kept_place[n] = lang[i], place[i]
-            kept.append(i)
+    lang, place = lang[order], place[order]
+    kept_lang, kept_place, kept, n = np.empty(len(order), np.int64), np.empty(len(order), np.int64), [], 0
+    for first in range(0, len(order), BLOCK):
+        last = min(first + BLOCK, len(order))
+        rivals = ((kept_lang[:n] <= lang[first:last, None]) & (kept_place[:n] < place[first:last, None])).sum(axis=1)
+        before = n
+        for i in first + np.flatnonzero(rivals < k):
+            own = (kept_lang[before:n] <= lang[i]) & (kept_place[before:n] < place[i])
+            if rivals[i - first] + np.count_nonzero(own) < k:
+                kept_lang[n], kept_place[n] = lang[i], place[i]
+                kept.append(order[i])
+                n += 1
     return np.array(kept, np.int64)
 
 
-_BAND = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.binary()),
-                   ("n", pa.int64()), ("lang_n", pa.int64())])
+def _retain(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """The skyband of every language and source. From one table to the next only
+    skybands are held, and at most twice as many rows not yet compared."""
+    held: dict[tuple, list[pa.Table]] = {}
 
+    def merged(parts: list[pa.Table]) -> pa.Table:
+        rows = pa.concat_tables(parts)
+        band = skyband(rows["n"].to_numpy(), rows["lang_n"].to_numpy(), np.array(rows["term"].to_pylist(), object))
+        return rows.take(pa.array(band)).combine_chunks()
 
-def keep_skybands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The skyband of every language and source among the rows of a partition. Only
-    skybands are held from one batch to the next."""
-    held: dict[tuple, pa.Table] = {}
-    for batch in batches:
-        table = pa.Table.from_batches([batch]).cast(_BAND).sort_by([("lang", "ascending"), ("source", "ascending")])
-        langs, sources = table["lang"].to_pylist(), table["source"].to_pylist()
-        starts = [i for i in range(len(langs)) if not i or (langs[i], sources[i]) != (langs[i - 1], sources[i - 1])]
+    for table in tables:
+        table = table.sort_by([("lang", "ascending"), ("place", "ascending")])
+        langs, places = table["lang"].to_pylist(), table["place"].to_pylist()
+        starts = [i for i in range(len(langs)) if not i or (langs[i], places[i]) != (langs[i - 1], places[i - 1])]
         for first, last in zip(starts, [*starts[1:], len(langs)]):
-            key, rows = (langs[first], sources[first]), table.slice(first, last - first)
-            if key in held:
-                rows = pa.concat_tables([held[key], rows])
-            band = skyband(rows["n"].to_numpy(), rows["lang_n"].to_numpy(), np.array(rows["term"].to_pylist(), object))
-            held[key] = rows.take(band).combine_chunks()
-    for rows in held.values():
-        yield from rows.to_batches()
+            parts = held.setdefault((langs[first], places[first]), [])
+            parts.append(table.slice(first, last - first))
+            if sum(map(len, parts)) > 3 * max(len(parts[0]), 10_000):
+                parts[:] = [merged(parts)]
+    for parts in held.values():
+        yield from merged(parts).to_batches()
+
+
+_BAND = pa.schema([("lang", pa.string()), ("place", pa.int32()), ("term", pa.binary()),
+                   ("n", pa.int64()), ("lang_n", pa.int64()), ("value", pa.int64())])
+_BAND_SQL = "lang string, place int, term binary, n long, lang_n long, value long"
+
+
+def retain_leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of the words of a partition that a source uses more than its language, the
+    skyband of each source."""
+    def leads(batch: pa.RecordBatch) -> pa.Table:
+        places = batch.column("places").flatten().to_numpy()
+        word = np.repeat(np.arange(len(batch)), batch.column("places").value_lengths().to_numpy())
+        totals, begins = batch.column("totals").flatten().to_numpy(), np.cumsum(batch.column("totals").value_lengths().to_numpy())
+        begins = np.append(0, begins)[word]
+        n, lang_n, words, lang_total = batch.column("n").flatten().to_numpy(), *[
+            batch.column(c).to_numpy()[word] for c in ("lang_n", "words", "lang_total")]
+        lead = shares(n, totals[begins + places], words) - shares(lang_n, lang_total, words)
+        at = pa.array(word)
+        return pa.table([batch.column("lang").take(at), pa.array(places), batch.column("term").take(at).cast(pa.binary()),
+                         pa.array(n), pa.array(lang_n), pa.array(lead)], schema=_BAND).filter(pc.field("value") > 0)
+
+    yield from _retain(map(leads, batches))
 
 
-_SUMS = pa.schema([("lang", pa.string()), ("a", pa.int32()), ("values", pa.list_(pa.int64()))])
+def merge_skybands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One skyband for each source from those of several partitions."""
+    yield from _retain(pa.Table.from_batches([b]).cast(_BAND) for b in batches)
 
 
 def sum_differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For every two sources of a language, the differences of their shares summed
-    over the words of a partition. A row holds the ``places`` and ``shares`` of the
-    sources that use a word, and in ``absent`` what every source gives a word that it
-    lacks. A task holds one number for each pair, as many as the result has rows."""
+    over the words of a partition. A task holds a number for each pair, as many as the
+    result has rows."""
     sums: dict[str, np.ndarray] = {}
     for batch in batches:
         langs = batch.column("lang").to_numpy(zero_copy_only=False)
-        for lang in np.unique(langs):
+        for lang in dict.fromkeys(langs):
             rows = batch.filter(pa.array(langs == lang))
-            absent = np.array(rows.column("absent")[0].as_py(), np.int64)
-            total = sums.setdefault(lang, np.zeros((len(absent), len(absent)), np.int64))
-            step = max(1, 4_000_000 // max(len(absent), 1))
+            totals, words = np.array(rows.column("totals")[0].as_py(), np.int64), rows.column("words")[0].as_py()
+            total = sums.setdefault(lang, np.zeros((len(totals), len(totals)), np.int64))
+            step = max(1, 1_000_000 // len(totals))
             for first in range(0, len(rows), step):
                 part = rows.slice(first, step)
-                sizes = part.column("places").value_lengths().to_numpy()
-                shares = np.tile(absent, (len(part), 1))
-                shares[np.repeat(np.arange(len(part)), sizes), part.column("places").flatten().to_numpy()] = \
-                    part.column("shares").flatten().to_numpy()
-                for a in range(len(absent)):
-                    total[a] += np.abs(shares - shares[:, a:a + 1]).sum(axis=0)
+                counts = np.zeros((len(part), len(totals)), np.int64)
+                word = np.repeat(np.arange(len(part)), part.column("places").value_lengths().to_numpy())
+                counts[word, part.column("places").flatten().to_numpy()] = part.column("n").flatten().to_numpy()
+                share = np.ascontiguousarray(shares(counts, totals, np.int64(words)).T)
+                for a in range(len(totals)):
+                    total[a] += np.abs(share - share[a]).sum(axis=1)
     for lang, total in sums.items():
         for a, row in enumerate(total):
-            yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([a], pa.int32()), pa.array([row])], schema=_SUMS)
+            yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([a], pa.int32()), pa.array([row])], ["lang", "place", "sums"])
 
 
 def divergence(documents: DataFrame) -> DataFrame:
     """``lang``, ``source``, ``part`` (``pair`` or ``term``), ``item`` (the other source
     or the word), ``value`` (billionths) and ``rank`` within source and part."""
     texts = documents.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts = materialize(texts.mapInArrow(count_terms, "lang string, source string, term string, n long, docs long")
-                         .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")), "term-counts")
-    words = materialize(counts.where("term <> ''").groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"))
-                        .where(F.col("docs") >= MIN_DOCUMENTS).select("lang", "term", "lang_n"), "kept-terms")
-    used = materialize(counts.where("term <> ''").select("lang", "source", "term", "n").join(words, ["lang", "term"]), "used-terms")
-    totals = words.groupBy("lang").agg(F.count("*").alias("words"), F.sum("lang_n").alias("lang_total"))
-    groups = counts.where("term = ''").select("lang", "source").join(
-        used.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left").join(totals, "lang", "left")
-    groups = materialize(groups.select("lang", "source", *[
-        F.coalesce(c, F.lit(0)).alias(c) for c in ("total", "words", "lang_total")]), "source-totals")
-    small_groups = bounded_broadcast(groups, BROADCAST_ROWS)
-
-    band = used.select("lang", "source", F.col("term").cast("binary").alias("term"), "n", "lang_n")
-    columns = "lang string, source string, term binary, n long, lang_n long"
-    band = band.mapInArrow(keep_skybands, columns).repartition("lang", "source").mapInArrow(keep_skybands, columns)
-    lead = share(F.col("n"), F.col("total"), F.col("words")) - share(F.col("lang_n"), F.col("lang_total"), F.col("words"))
-    terms = band.join(small_groups, ["lang", "source"]).select(
-        "lang", "source", F.lit("term").alias("part"), F.col("term").cast("string").alias("item"), lead.alias("value")).where("value > 0")
-    return _ranked(terms).where(F.col("rank") <= TOP).union(_ranked(_pairs(used, groups)))
-
-
-def _pairs(used: DataFrame, groups: DataFrame) -> DataFrame:
-    """The distance of every two sources of a language."""
-    # The sources of a language, as many as the square root of its result rows.
-    names = materialize(groups.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct(
-        "source", share(F.lit(0).cast("long"), F.col("total"), F.col("words")).alias("absent")))).alias("sources")), "sources")
-    placed = names.select("lang", F.posexplode("sources").alias("place", "s")).select("lang", "place", "s.source")
-    shares = used.join(bounded_broadcast(groups.join(placed, ["lang", "source"]), BROADCAST_ROWS), ["lang", "source"]).select(
-        "lang", "term", F.struct("place", share(F.col("n"), F.col("total"), F.col("words")).alias("share")).alias("s"))
-    rows = shares.groupBy("lang", "term").agg(F.collect_list("s").alias("s")).join(
-        bounded_broadcast(names.select("lang", "sources.absent"), 1000), "lang")
-    sums = rows.select("lang", "s.place", "s.share", "absent").toDF("lang", "places", "shares", "absent").mapInArrow(
-        sum_differences, "lang string, a int, values array<long>")
-    cells = sums.select("lang", "a", F.posexplode("values").alias("b", "value")).groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
+    names = materialize(texts.select("lang", "source").distinct().withColumn(
+        "place", F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1), "sources")
+    numbered = texts.join(bounded_broadcast(names, BROADCAST_ROWS), ["lang", "source"]).select("lang", "place", "text")
+    blocks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = numbered.mapInArrow(counting(blocks), "block int, lang string, place int, terms array<string>, n array<long>, docs array<long>")
+    words = materialize(counts.repartition(blocks, "block").mapInArrow(
+        keep_common, "lang string, term string, lang_n long, places array<int>, n array<long>"), "common-words")
+
+    used = words.select("lang", F.explode(F.arrays_zip("places", "n")).alias("u")).groupBy("lang", F.col("u.places").alias("place")).agg(
+        F.sum("u.n").alias("total"))
+    totals = names.join(used, ["lang", "place"], "left").groupBy("lang").agg(F.sort_array(F.collect_list(F.struct(
+        "place", F.coalesce("total", F.lit(0)).alias("total")))).alias("sources"))
+    langs = materialize(totals.join(words.groupBy("lang").agg(F.count("*").alias("words"), F.sum("lang_n").alias("lang_total")), "lang")
+                        .select("lang", F.col("sources.total").alias("totals"), "words", "lang_total"), "language-totals")
+    rows = words.join(bounded_broadcast(langs, BROADCAST_ROWS, names), "lang")
+
+    band = rows.mapInArrow(retain_leading, _BAND_SQL).repartition("lang", "place").mapInArrow(merge_skybands, _BAND_SQL)
+    terms = band.select("lang", "place", F.lit("term").alias("part"), F.col("term").cast("string").alias("item"), "value")
+    sums = rows.mapInArrow(sum_differences, "lang string, place int, sums array<long>").select(
+        "lang", "place", F.posexplode("sums").alias("other", "value")).groupBy("lang", "place", "other").agg(F.sum("value").alias("value"))
     # Every two sources have a row, also where the language keeps no word.
-    pairs = names.select("lang", F.posexplode("sources").alias("a", "left"), F.col("sources.source").alias("others")).select(
-        "lang", "a", F.col("left.source").alias("source"), F.posexplode("others").alias("b", "item")).where("a <> b")
-    return pairs.join(cells, ["lang", "a", "b"], "left").select(
-        "lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value"))
+    others = names.select("lang", F.col("source").alias("item"), F.col("place").alias("other"))
+    pairs = names.join(others, "lang").where("place <> other").join(sums, ["lang", "place", "other"], "left").select(
+        "lang", "place", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value"))
+    return _ranked(terms).where(F.col("rank") <= TOP).union(_ranked(pairs)).join(
+        bounded_broadcast(names, BROADCAST_ROWS), ["lang", "place"]).select("lang", "source", "part", "item", "value", "rank")
 
 
 def _ranked(rows: DataFrame) -> DataFrame:
     """Rows with their rank by value; Spark orders strings by their UTF-8 bytes."""
-    order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
+    order = Window.partitionBy("lang", "place", "part").orderBy(F.desc("value"), "item")
     return rows.withColumn("rank", F.row_number().over(order))
