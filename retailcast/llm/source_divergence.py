@@ -86,7 +86,9 @@ def counting(blocks: int):
 
         def deal(table: pa.Table) -> pa.RecordBatch:
             data, offsets = scan.text_buffers(table["term"].combine_chunks())
-            block = (scan.span_hashes(data, offsets[:-1], offsets[1:]) % np.uint64(blocks)).astype(np.int64)
+            hashes = [scan.span_hashes(data[offsets[i]:offsets[j]], offsets[i:j] - offsets[i], offsets[i + 1:j + 1] - offsets[i])
+                      for i, j in scan.blocks(offsets, BLOCK_BYTES // 16)]
+            block = (np.concatenate(hashes) % np.uint64(blocks)).astype(np.int64)
             key = block * len(numbers) + table["group"].to_numpy()
             order = np.argsort(key, kind="stable")
             begins = np.flatnonzero(np.diff(key[order], prepend=-1))
