@@ -18,6 +18,7 @@ from retailcast.llm import (
     near_duplicates,
     personal_data,
     quality,
+    repeated_text,
     secret_scan,
     source_divergence,
     url_filter,
@@ -128,3 +129,9 @@ def source_divergence_report(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language diverge, and the words that set each apart."""
     return source_divergence.divergence(table(spark, folder, "documents")).select(
         "lang", "source", "part", "item", "value", "rank")
+
+
+def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages that stand elsewhere before."""
+    found = repeated_text.remove_repeats(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
