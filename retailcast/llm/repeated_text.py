@@ -67,15 +67,9 @@ DEALT = "block int, settled int, n int, doc binary, key binary, at binary, size
 FOUND = "doc long, key long, open boolean, at array<int>, size array<int>"
 
 
-def fingerprints(data: np.ndarray, size: int) -> np.ndarray:
-    """A hash of the ``size`` bytes from each place."""
-    starts = np.arange(max(len(data) - size + 1, 0))
-    return scan.span_hashes(data, starts, starts + size)
-
-
 def anchors(data: np.ndarray) -> np.ndarray:
     """The place of the anchor of each window: the leftmost of its smallest hashes."""
-    hashes = fingerprints(data, ANCHOR)
+    hashes = scan.window_hashes(data, ANCHOR)
     least = (hashes >> np.uint64(24) << np.uint64(24)) | np.arange(len(hashes), dtype=np.uint64)
     width, wanted = 1, DEPTH - ANCHOR + 1
     while width < wanted:
@@ -133,7 +127,7 @@ def single_suffixes(docs: np.ndarray, keys: np.ndarray, texts: pa.Array, ats: pa
             continue
         # A run may reach beyond its piece.
         reach = int((begin[part] + size[part]).max()) + DEPTH - 1
-        halves, at = fingerprints(data[low:reach], HALF), scan.ranges(begin[part], size[part])
+        halves, at = scan.window_hashes(data[low:reach], HALF), scan.ranges(begin[part], size[part])
         text = np.repeat(owner[part], size[part])
         out = np.zeros(len(at), SUFFIX)
         out["doc"], out["key"], out["at"], out["size"] = docs[text], keys[text], at - offsets[text], 1

@@ -59,9 +59,18 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """A bijective scrambling of 64-bit values, so that all bits depend on all."""
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return values ^ (values >> np.uint64(32))
+    values = values ^ (values >> np.uint64(32))
+    for _ in range(2):
+        values *= np.uint64(0xD6E8FEB86659FD93)
+        values ^= values >> np.uint64(32)
+    return values
+
+
+def _prefix_sums(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    up, down = _powers(1 << max(16, int(len(units)).bit_length()))
+    prefix = np.zeros(len(units) + 1, np.uint64)
+    np.cumsum((units.astype(np.uint64) + np.uint64(1)) * up[:len(units)], out=prefix[1:])
+    return prefix, down
 
 
 def span_hashes(units: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -70,13 +79,17 @@ def span_hashes(units: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     Prefix sums of a polynomial give every span in constant time. ``units``
     are bytes, code points or hashes of words.
     """
-    size = 1 << max(16, int(len(units)).bit_length())
-    up, down = _powers(size)
-    prefix = np.zeros(len(units) + 1, np.uint64)
-    np.cumsum((units.astype(np.uint64) + np.uint64(1)) * up[:len(units)], out=prefix[1:])
+    prefix, down = _prefix_sums(units)
     return mix((prefix[ends] - prefix[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def window_hashes(units: np.ndarray, size: int) -> np.ndarray:
+    """The same hash of units[i:i + size] for every i."""
+    prefix, down = _prefix_sums(units)
+    n = max(len(units) - size + 1, 0)
+    return mix((prefix[size:size + n] - prefix[:n]) * down[:n] + np.uint64(size))
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The concatenation of arange(start, start + length) for each pair."""
     total = int(lengths.sum())
