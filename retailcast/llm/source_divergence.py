@@ -77,55 +77,51 @@ def _summed(parts: list[pa.Table], keys: list[str]) -> pa.Table:
         table.rename_columns(["n", "docs", *keys])
 
 
-def counting(blocks: int):
-    """A task's word counts per language and source, dealt to ``blocks`` by a hash of
-    the word: few rows with long lists."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers: dict[tuple[str, int], int] = {}
-        held: list[pa.Table] = []
-
-        def deal(table: pa.Table) -> pa.RecordBatch:
-            data, offsets = scan.text_buffers(table["term"].combine_chunks())
-            hashes = [scan.span_hashes(data[offsets[i]:offsets[j]], offsets[i:j] - offsets[i], offsets[i + 1:j + 1] - offsets[i])
-                      for i, j in scan.blocks(offsets, BLOCK_BYTES // 16)]
-            block = (np.concatenate(hashes) % np.uint64(blocks)).astype(np.int64)
-            key = block * len(numbers) + table["group"].to_numpy()
-            order = np.argsort(key, kind="stable")
-            begins = np.flatnonzero(np.diff(key[order], prepend=-1))
-            names, key, upto = list(numbers), key[order][begins], pa.array(np.append(begins, len(order)).astype(np.int32))
-            rows = table.take(pa.array(order)).combine_chunks()
-            lists = [pa.ListArray.from_arrays(upto, rows[c].combine_chunks().cast(kind)) for c, kind in (
-                ("term", pa.string()), ("n", pa.int64()), ("docs", pa.int64()))]
-            owners = [names[g] for g in key % len(numbers)]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(key // len(numbers), pa.int32()), pa.array([o[0] for o in owners], pa.string()),
-                 pa.array([o[1] for o in owners], pa.int32()), *lists], ["block", "lang", "place", "terms", "n", "docs"])
-
-        for batch in batches:
-            owners = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-            groups = np.array([numbers.setdefault(o, len(numbers)) for o in owners], np.int64)
-            for found in word_counts(groups, batch.column(2)):
-                held.append(found)
-                if sum(map(len, held)) > 2 * HELD_ROWS:
-                    held = [_summed(held, ["group", "term"])]
-                    if len(held[0]) > HELD_ROWS:
-                        yield deal(held.pop())
-        if held:
-            yield deal(_summed(held, ["group", "term"]))
-    return count
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each word of a language that the task meets: its documents, and its
+    count in every source."""
+    numbers: dict[tuple[str, int], int] = {}
+    held: list[pa.Table] = []
+
+    def listed(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        langs, places = pa.array([lang for lang, _ in numbers]).dictionary_encode(), np.array([p for _, p in numbers], np.int32)
+        group, terms = table["group"].to_numpy(), table["term"].combine_chunks().dictionary_encode()
+        key = langs.indices.to_numpy()[group].astype(np.int64) * len(terms.dictionary) + terms.indices.to_numpy()
+        order = np.argsort(key, kind="stable")
+        begins = np.flatnonzero(np.diff(key[order], prepend=-1))
+        key, upto = key[order][begins], pa.array(np.append(begins, len(order)).astype(np.int32))
+        yield from pa.table({
+            "lang": langs.dictionary.take(pa.array(key // len(terms.dictionary))),
+            "term": terms.dictionary.take(pa.array(key % len(terms.dictionary))),
+            "docs": np.add.reduceat(table["docs"].to_numpy()[order], begins),
+            "places": pa.ListArray.from_arrays(upto, pa.array(places[group[order]])),
+            "n": pa.ListArray.from_arrays(upto, pa.array(table["n"].to_numpy()[order]))}).to_batches(max_chunksize=50_000)
+
+    for batch in batches:
+        owners = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+        groups = np.array([numbers.setdefault(o, len(numbers)) for o in owners], np.int64)
+        for found in word_counts(groups, batch.column(2)):
+            held.append(found)
+            if sum(map(len, held)) > 2 * HELD_ROWS:
+                held = [_summed(held, ["group", "term"])]
+                if len(held[0]) > HELD_ROWS:
+                    yield from listed(held.pop())
+    if held:
+        yield from listed(_summed(held, ["group", "term"]))
 
 
 def keep_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of a partition's blocks that enough documents of their language hold,
+    """The words of a partition that enough documents of their language hold,
     each with its count in every source that uses it."""
     held: list[pa.Table] = []
     keys = ["lang", "term", "place"]
     for batch in batches:
-        sizes = batch.column("terms").value_lengths().to_numpy()
+        sizes = batch.column("places").value_lengths().to_numpy()
         owner = pa.array(np.repeat(np.arange(len(batch)), sizes))
-        held.append(pa.table({"lang": batch.column("lang").take(owner), "term": batch.column("terms").flatten(),
-                              "place": batch.column("place").take(owner), "n": batch.column("n").flatten(),
-                              "docs": batch.column("docs").flatten()}))
+        docs = np.zeros(len(owner), np.int64)
+        docs[np.cumsum(sizes) - sizes] = batch.column("docs").to_numpy()
+        held.append(pa.table({"lang": batch.column("lang").take(owner), "term": batch.column("term").take(owner),
+                              "place": batch.column("places").flatten(), "n": batch.column("n").flatten(), "docs": docs}))
         if sum(map(len, held)) > 2 * max(HELD_ROWS, len(held[0])):
             held = [_summed(held, keys)]
     if not held:
@@ -261,9 +257,8 @@ def divergence(documents: DataFrame) -> DataFrame:
     names = materialize(texts.select("lang", "source").distinct().withColumn(
         "place", F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1), "sources")
     numbered = texts.join(bounded_broadcast(names, BROADCAST_ROWS), ["lang", "source"]).select("lang", "place", "text")
-    blocks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = numbered.mapInArrow(counting(blocks), "block int, lang string, place int, terms array<string>, n array<long>, docs array<long>")
-    words = materialize(counts.repartition(blocks, "block").mapInArrow(
+    counts = numbered.mapInArrow(count_words, "lang string, term string, docs long, places array<int>, n array<long>")
+    words = materialize(counts.repartition("lang", "term").mapInArrow(
         keep_common, "lang string, term string, lang_n long, places array<int>, n array<long>"), "common-words")
 
     used = words.select("lang", F.explode(F.arrays_zip("places", "n")).alias("u")).groupBy("lang", F.col("u.places").alias("place")).agg(
