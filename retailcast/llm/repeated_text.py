@@ -63,8 +63,11 @@ class Memory:
 # A run of ``size`` suffixes from place ``at`` of a text with its two digits. ``doc``
 # orders texts and ``key`` tells texts of equal ``doc`` apart.
 SUFFIX = np.dtype([("doc", "i8"), ("key", "i8"), ("at", "i4"), ("size", "i4"), ("high", "u8"), ("low", "u4")])
-DEALT = "block int, settled int, n int, doc binary, key binary, at binary, size binary, high binary, low binary"
-FOUND = "doc long, key long, open boolean, at array<int>, size array<int>"
+PLACE = ("doc", "key", "at", "size")
+# Still to sort, sorted as runs but not yet one by one, and found to stand earlier too.
+WAITING, OPEN, REMOVED = 0, 1, 2
+DEALT = "block int, fate int, n int, first long, doc binary, key binary, at binary, size binary, high binary, low binary"
+FOUND = "doc long, key long, at array<int>, size array<int>"
 
 
 def anchors(data: np.ndarray) -> np.ndarray:
@@ -159,21 +162,37 @@ def later(suffixes: np.ndarray, equal: np.ndarray) -> np.ndarray:
     return (suffixes["doc"] != suffixes["doc"][first]) | (suffixes["at"] != suffixes["at"][first])
 
 
-def _deal(suffixes: np.ndarray, settled: int, blocks: int, by_content: bool) -> pa.RecordBatch:
-    """Suffixes as rows of packed columns, one row for each block they are dealt to."""
-    digit = suffixes["high"] + suffixes["low"] * np.uint64(0x9E3779B97F4A7C15) if by_content else suffixes["high"]
+def _deal(suffixes: np.ndarray, fate: int, blocks: int, by_content: bool = False) -> pa.RecordBatch:
+    """Suffixes as rows of packed columns, one row for each block they are dealt to:
+    those still to sort by their digits, all others by their text."""
+    digit = suffixes["high"] if fate == WAITING else suffixes["key"].view(np.uint64)
+    if by_content and fate == WAITING:
+        digit = digit + suffixes["low"] * np.uint64(0x9E3779B97F4A7C15)
     block = (scan.mix(digit) % np.uint64(blocks)).astype(np.int32)
     order = np.lexsort((suffixes["at"], suffixes["key"], suffixes["doc"], block))
     suffixes, block = suffixes[order], block[order]
+    # Steps from place to place are small numbers, which compress well.
+    suffixes["at"] = np.diff(suffixes["at"], prepend=np.int32(0))
     begins = np.flatnonzero(np.diff(block, prepend=-1))
     parts = np.split(suffixes, begins[1:]) if len(begins) else []
-    packed = [pa.array([np.ascontiguousarray(p[c]).tobytes() for p in parts], pa.binary()) for c in SUFFIX.names]
+    used = SUFFIX.names if fate == WAITING else PLACE
+    packed = [pa.array([np.ascontiguousarray(p[c]).tobytes() if c in used else None for p in parts], pa.binary()) for c in SUFFIX.names]
+    first = np.cumsum(suffixes["at"])[begins] - suffixes["at"][begins] if len(begins) else begins
     return pa.RecordBatch.from_arrays(
-        [pa.array(block[begins], pa.int32()), pa.array([settled] * len(parts), pa.int32()), pa.array(map(len, parts), pa.int32()), *packed],
-        ["block", "settled", "n", *SUFFIX.names])
+        [pa.array(block[begins], pa.int32()), pa.array([fate] * len(parts), pa.int32()), pa.array(map(len, parts), pa.int32()),
+         pa.array(first, pa.int64()), *packed], ["block", "fate", "n", "first", *SUFFIX.names])
 
 
-KEPT, OPEN, REMOVED = 0, 1, 2
+def _unpack(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    """The fate and the suffixes of each row."""
+    columns = {c: batch.column(c) for c in SUFFIX.names}
+    for row, (fate, n, first) in enumerate(zip(*[batch.column(c).to_pylist() for c in ("fate", "n", "first")])):
+        suffixes = np.zeros(n, SUFFIX)
+        for c, values in columns.items():
+            if values[row].is_valid:
+                suffixes[c] = np.frombuffer(values[row].as_buffer(), SUFFIX[c])
+        suffixes["at"] = np.cumsum(suffixes["at"], dtype=np.int64) + first
+        yield fate, suffixes
 
 
 def sort_here(found: Iterable[np.ndarray], blocks: int, by_content: bool, memory: Memory) -> Iterator[pa.RecordBatch]:
@@ -190,9 +209,9 @@ def sort_here(found: Iterable[np.ndarray], blocks: int, by_content: bool, memory
             number = np.cumsum(~gone)
             group = np.maximum.accumulate(np.where(first, number, 0))
             fate[order[~gone & (number - group >= memory.runs_of_anchor)]] = OPEN
-        for settled in (KEPT, OPEN, REMOVED):
-            if (fate == settled).any():
-                yield _deal(suffixes[fate == settled], settled, blocks, by_content)
+        for value in (WAITING, OPEN, REMOVED):
+            if (fate == value).any():
+                yield _deal(suffixes[fate == value], value, blocks, by_content)
         held.clear()
 
     held: list[np.ndarray] = []
@@ -204,40 +223,16 @@ def sort_here(found: Iterable[np.ndarray], blocks: int, by_content: bool, memory
         yield from passed_on(held)
 
 
-def _found(suffixes: np.ndarray, is_open: bool) -> pa.RecordBatch:
-    """One row for each text with its runs."""
-    suffixes = suffixes[np.lexsort((suffixes["at"], suffixes["key"], suffixes["doc"]))]
-    new = np.ones(len(suffixes), bool)
-    new[1:] = (suffixes["doc"][1:] != suffixes["doc"][:-1]) | (suffixes["key"][1:] != suffixes["key"][:-1])
-    # Runs that follow one another become one.
-    end = suffixes["at"] + suffixes["size"]
-    start = new.copy()
-    start[1:] |= suffixes["at"][1:] > end[:-1]
-    at = np.flatnonzero(start)
-    size = np.maximum.reduceat(end, at) - suffixes["at"][at] if len(at) else end
-    texts = np.flatnonzero(new)
-    upto = pa.array(np.append(np.searchsorted(at, texts), len(at)).astype(np.int32))
-    lists = [pa.ListArray.from_arrays(upto, pa.array(v.astype(np.int32))) for v in (suffixes["at"][at], size)]
-    return pa.RecordBatch.from_arrays([pa.array(suffixes["doc"][texts]), pa.array(suffixes["key"][texts]),
-                                       pa.array([is_open] * len(texts), pa.bool_()), *lists], ["doc", "key", "open", "at", "size"])
-
-
-def settling(by_content: bool):
+def settling(blocks: int, by_content: bool):
     """Sort all suffixes dealt to a partition. Later copies are removed. Runs that share
     an anchor but not their content stay open."""
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = []
         for batch in batches:
-            fates, sizes = batch.column("settled").to_pylist(), batch.column("n").to_pylist()
-            columns = {c: batch.column(c) for c in SUFFIX.names}
-            for row, (fate, n) in enumerate(zip(fates, sizes)):
-                suffixes = np.empty(n, SUFFIX)
-                for c, values in columns.items():
-                    suffixes[c] = np.frombuffer(values[row].as_buffer(), SUFFIX[c])
-                if fate == KEPT:
-                    waiting.append(suffixes)
-                else:
-                    yield _found(suffixes, fate == OPEN)
+            fates = batch.column("fate").to_numpy()
+            if (fates != WAITING).any():
+                yield batch.filter(pa.array(fates != WAITING))
+            waiting += [suffixes for _, suffixes in _unpack(batch.filter(pa.array(fates == WAITING)))]
         if not waiting:
             return
         suffixes = np.concatenate(waiting)
@@ -245,14 +240,35 @@ def settling(by_content: bool):
         order, first, equal = radix_sort(suffixes)
         suffixes = suffixes[order]
         gone = later(suffixes, equal)
-        yield _found(suffixes[gone], False)
+        yield _deal(suffixes[gone], REMOVED, blocks)
         if not by_content and len(order):
-            group = np.cumsum(first) - 1
             contents = np.add.reduceat(equal, np.flatnonzero(first))
-            yield _found(suffixes[~gone & (contents[group] > 1)], True)
+            yield _deal(suffixes[~gone & (contents[np.cumsum(first) - 1] > 1)], OPEN, blocks)
     return settle
 
 
+def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each text with its runs; runs that follow one another become one."""
+    parts = [suffixes[list(PLACE)] for batch in batches for _, suffixes in _unpack(batch)]
+    if not parts:
+        return
+    runs = np.concatenate(parts)
+    runs = runs[np.lexsort((runs["at"], runs["key"], runs["doc"]))]
+    new = np.ones(len(runs), bool)
+    new[1:] = (runs["doc"][1:] != runs["doc"][:-1]) | (runs["key"][1:] != runs["key"][:-1])
+    end = runs["at"] + runs["size"]
+    start = new.copy()
+    start[1:] |= runs["at"][1:] > end[:-1]
+    at, texts = np.flatnonzero(start), np.flatnonzero(new)
+    size = np.maximum.reduceat(end, at) - runs["at"][at]
+    upto = np.append(np.searchsorted(at, texts), len(at)).astype(np.int32)
+    for first in range(0, len(texts), 10_000):
+        last = min(first + 10_000, len(texts))
+        lists = [pa.ListArray.from_arrays(pa.array(upto[first:last + 1] - upto[first]), pa.array(v[upto[first]:upto[last]].astype(np.int32)))
+                 for v in (runs["at"][at], size)]
+        yield pa.RecordBatch.from_arrays([*[pa.array(runs[c][texts[first:last]]) for c in ("doc", "key")], *lists], ["doc", "key", "at", "size"])
+
+
 def _ids(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return batch.column("doc").to_numpy(), batch.column("key").to_numpy()
 
@@ -270,14 +286,14 @@ def repeated_runs(texts: DataFrame, memory: Memory = Memory()) -> DataFrame:
         return sort_here((s for b in batches for s in single_suffixes(
             *_ids(b), *[b.column(c) for c in ("text", "at", "size")], memory.block_bytes)), blocks, True, memory)
 
-    by_anchor = materialize(texts.mapInArrow(sort_runs, DEALT).repartition(blocks, "block").mapInArrow(settling(False), FOUND), "text-runs")
-    still_open = texts.join(_by_text(by_anchor.where("open")), ["doc", "key"])
-    by_suffix = still_open.mapInArrow(sort_singles, DEALT).repartition(blocks, "block").mapInArrow(settling(True), FOUND)
-    return _by_text(by_anchor.where("not open").union(materialize(by_suffix, "text-suffixes")))
-
+    def by_text(dealt: DataFrame) -> DataFrame:
+        return dealt.repartition(blocks, "block").mapInArrow(gather, FOUND)
 
-def _by_text(found: DataFrame) -> DataFrame:
-    return found.groupBy("doc", "key").agg(F.flatten(F.collect_list("at")).alias("at"), F.flatten(F.collect_list("size")).alias("size"))
+    sorted_runs = materialize(texts.mapInArrow(sort_runs, DEALT).repartition(blocks, "block")
+                              .mapInArrow(settling(blocks, False), DEALT), "text-runs")
+    still_open = texts.join(by_text(sorted_runs.where(F.col("fate") == OPEN)), ["doc", "key"])
+    singles = still_open.mapInArrow(sort_singles, DEALT).repartition(blocks, "block").mapInArrow(settling(blocks, True), DEALT)
+    return by_text(sorted_runs.where(F.col("fate") == REMOVED).union(singles))
 
 
 CLEANED = "struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>"
@@ -308,6 +324,6 @@ def remove_repeats(documents: DataFrame, text: str = "text", doc_id: str = "doc_
     body = F.coalesce(F.col(text), F.lit(""))
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST)).alias("doc"),
                              F.xxhash64(body).alias("key"), body.alias("text"))
-    found = repeated_runs(texts.select("doc", "key", "text"), memory)
+    found = repeated_runs(texts, memory)
     cleaned = F.arrow_udf(_without, CLEANED)("text", "at", "size")
     return texts.join(found, ["doc", "key"], "left").select("doc_id", cleaned.alias("c")).select("doc_id", "c.*")
