@@ -28,7 +28,7 @@ UNDETERMINED = "und"
 BUCKET_BITS = 15
 BUCKETS = 1 << BUCKET_BITS
 ORDERS = (1, 2, 3)
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 17
 EM_ROUNDS = 10
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 # Labelled characters per language that a model is learned from, about.

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailcast.llm.columns import SPANS, count_kind, labelled, let, match_spans, spans_text, text_key
+from retailcast.llm.columns import SPANS, count_kind, in_runs, labelled, let, match_spans, overlapping, spans_text, text_key
 from retailcast.session import materialize
 
 # A match may start at the start of a run of its characters or where the last
@@ -80,15 +80,16 @@ MENTIONS = "array<struct<start:int,end:int,value:string,form:string,cue:string,k
 def mentions(text: Column, base: Column) -> Column:
     """All candidate numbers with their pattern: the word before and the number's
     form (its digits as 9, without a leading plus sign). ``kind`` is that of a base span over the same digits."""
-    def describe(s: Column) -> Column:
-        seed = F.filter(base, lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"]))
+    def describe(s: Column, runs: Column) -> Column:
+        seed = F.array_min(F.transform(overlapping(runs, s), lambda b: F.struct(b["rank"].alias("rank"), b["kind"].alias("kind"))))
         return F.struct(
             s["start"].alias("start"), s["end"].alias("end"), _digits(s["match"]).alias("value"),
             F.regexp_replace(F.regexp_replace(s["match"], "^[+(]+", ""), "[0-9]", "9").alias("form"),
             F.lower(F.regexp_extract(F.substring(s["before"], -60, 60), r"([^\s:=#]{1,40})[\s:=#]{0,9}$", 1)).alias("cue"),
-            F.get(seed, F.lit(0))["kind"].alias("kind"))
+            seed["kind"].alias("kind"))
 
-    return F.when(text.rlike("[0-9]"), F.transform(match_spans(text, NUMBER), describe)).otherwise(
+    return F.when(text.rlike("[0-9]"), let(in_runs(base), lambda runs: F.transform(
+        match_spans(text, NUMBER), lambda s: describe(s, runs)))).otherwise(
         F.array().cast(MENTIONS)).cast(MENTIONS)
 
 

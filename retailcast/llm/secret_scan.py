@@ -13,10 +13,10 @@ Null texts count as empty. Positions are code points, ends exclusive.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailcast.llm.columns import SPANS, count_kind, labelled, let, match_spans, spans_text
+from retailcast.llm.columns import SPANS, count_kind, labelled, let, match_spans, running, spans_text
 
 ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}+"
@@ -80,17 +80,20 @@ def report(found: Column) -> list[Column]:
 
 def mask(text: Column, found: Column) -> Column:
     """The text with every span replaced by ``[secret]``."""
-    ordered = F.sort_array(F.concat(found["base"], found["linked"]))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(done: Column, span: Column) -> Column:
-        cut = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        # A span that starts inside the last one only moves the end on.
-        inside = span["start"] < done["at"]
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when(inside, done["parts"]).otherwise(
-                            F.concat(done["parts"], F.array(cut, F.lit("[secret]")))).alias("parts"))
-
-    masked = F.aggregate(ordered, start, step, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))
-    return F.when(F.size(ordered) == 0, text).otherwise(masked)
+    def write(spans: Column) -> Column:
+        # How far the spans before each one reach.
+        return let(running(spans, lambda s: s["end"], F.greatest), lambda reached: F.concat(F.array_join(F.flatten(
+            F.transform(spans, lambda s, i: F.when(s["start"] < reached[i], F.array().cast("array<string>")).otherwise(F.array(
+                F.substring(text, reached[i] + 1, s["start"] - reached[i]), F.lit("[secret]"))))), ""),
+            F.substring(text, F.array_max(F.transform(spans, lambda s: s["end"])) + 1, F.length(text))))
+
+    return let(F.sort_array(F.concat(found["base"], found["linked"])), lambda spans: F.when(F.size(spans) == 0, text).otherwise(write(spans)))
+
+
+def mask_documents(documents: DataFrame, text: str = "text") -> DataFrame:
+    """The same rows and columns with all secrets masked."""
+    found = "found"
+    while found in documents.columns:
+        found += "_"
+    scanned = documents.withColumn(found, find_secrets(F.col(text)))
+    return scanned.withColumn(text, mask(F.col(text), F.col(found))).select(documents.columns)
