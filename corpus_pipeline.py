@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from retailcast.llm import decontamination, near_duplicates, secret_scan
 from retailcast.llm.bpe import Codec
-from retailcast.llm.columns import let
 from retailcast.llm.corpus_jobs import table, vocabulary_path
 from retailcast.llm.language import UNDETERMINED, LanguageModel
 from retailcast.session import materialize
@@ -21,10 +20,13 @@ from retailcast.session import materialize
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those that no learned language explains;
     give the others a language where they lack one."""
+    name = "language"
+    while name in docs.columns:
+        name += "_"
     found = LanguageModel.learn(docs).predict(F.col("text"), spark)
-    known = (F.col("found.lang") != UNDETERMINED) & (F.col("found.unknown") <= 0.5)
-    return docs.withColumn("found", found).where(known).withColumn(
-        "lang", F.coalesce("lang", "found.lang")).select(docs.columns)
+    known = (F.col(f"{name}.lang") != UNDETERMINED) & (F.col(f"{name}.unknown") <= 0.5)
+    return docs.withColumn(name, found).where(known).withColumn(
+        "lang", F.coalesce("lang", f"{name}.lang")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +41,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask secrets in the texts; no document goes."""
-    text = let(secret_scan.find_secrets(F.col("text")), lambda found: secret_scan.mask(F.col("text"), found))
-    return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return secret_scan.mask_documents(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
