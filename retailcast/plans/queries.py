@@ -448,6 +448,17 @@ def refresh_month_features_job(spark: SparkSession, data_dir: str, store_dir: st
     return refresh_feature_store(spark, tables, store_dir, closed, cfg)
 
 
+def restate_late_features_job(spark: SparkSession, data_dir: str, store_dir: str | None = None,
+                              cutoff: str = LATE_SALES_CUTOFF) -> DataFrame:
+    """Feature table as of ``cutoff``, then restated for the sales loaded since; returns the
+    rows that are new or whose units or unit lags changed."""
+    from .restate_job import restate_late_sales, write_dated_store
+    store_dir = store_dir or new_run_dir(spark, "restated-features")
+    tables = read_tables(spark, data_dir)
+    write_dated_store(spark, tables, store_dir, cutoff)
+    return restate_late_sales(spark, tables, store_dir, cutoff)
+
+
 # Model ----------------------------------------------------------------------
 
 def assemble_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
