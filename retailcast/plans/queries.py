@@ -467,10 +467,29 @@ def assemble_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_job.assembled_features(spark, data_dir)
 
 
-def forest_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fitted forecast for every pair ID by a random forest."""
+def forecast_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fitted forecast for every pair ID by a random forest; the trial log, the validation
+    predictions and the submission are written."""
     from . import forecast_job
-    return forecast_job.forest_forecast(spark, data_dir)
+    return forecast_job.forecast_forest(spark, data_dir)
+
+
+def rolling_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast's error in each of the last twelve months, beside two naive forecasts."""
+    from . import forecast_job
+    return forecast_job.rolling_backtest(spark, data_dir)
+
+
+def feature_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the forecast relies on each of its predictors."""
+    from . import forecast_job
+    return forecast_job.feature_importance(spark, data_dir)
+
+
+def boosting_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees that stop when the validation month no longer improves, round by round."""
+    from . import forecast_job
+    return forecast_job.boosting_curve(spark, data_dir)
 
 
 def forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
