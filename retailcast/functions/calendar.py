@@ -30,3 +30,10 @@ def month_index_of_date(d: Column | str, base_year: int = 2013) -> Column:
     """Month index of a calendar day."""
     d = _col(d)
     return ((F.year(d) - F.lit(base_year)) * 12 + F.month(d) - 1).cast("bigint")
+
+
+def written_day(text: str, pattern: str = "dd.MM.yyyy") -> Column:
+    """The day that a text names in the form dd.mm.yyyy; null if it is no real day or is
+    written in another way."""
+    shaped = F.col(text).rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$")
+    return F.when(shaped, F.try_to_date(F.col(text), pattern))

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ForecastConfig
-from ..functions.calendar import month_index_of_date
+from ..functions.calendar import month_index_of_date, written_day
+from ..functions.numeric import clip
 from ..session import materialize
-from .cleaning import mapped_key, price_ok, units_ok
+from .cleaning import mapped_key, price_ok, remap_keys, units_ok
 from .joins import bounded_broadcast
 
 BUSINESS_COLUMNS = ["date", "date_block_num", "shop_id", "item_id", "item_price", "item_cnt_day"]
@@ -178,9 +179,7 @@ def parse_sale_dates(sales: DataFrame, pattern: str = "dd.MM.yyyy",
     real day in that form), its month index, rows, and rows whose stated month
     differs or whose date does not parse."""
     per_text = sales.groupBy("date", "date_block_num").agg(F.count(F.lit(1)).alias("_n"))
-    shaped = F.col("date").rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$")
-    day = F.when(shaped, F.try_to_date(F.col("date"), pattern))
-    parsed = per_text.withColumn("sale_date", day).withColumn(
+    parsed = per_text.withColumn("sale_date", written_day("date", pattern)).withColumn(
         "month_index", month_index_of_date("sale_date", cfg.base_year))
     bad = F.col("sale_date").isNull() | (F.col("date_block_num") != F.col("month_index")) \
         | F.col("date_block_num").isNull()
@@ -311,3 +310,31 @@ def item_price_outliers(sales: DataFrame, factor: float = 3.0, cfg: ForecastConf
                .groupBy("item_id").agg(F.sum("n").alias("outlier_lines")))
     return (medians.join(flagged, "item_id")
             .select("item_id", "lines", "median_price", "outlier_lines", "max_price"))
+
+
+def launch_forecast(clean: DataFrame, pairs: DataFrame, catalog: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Expected units of the first month for pairs whose item has never sold, from earlier
+    launches in the item's category.
+
+    A launch counts every shop that sold anything in the item's first month, with 0 units
+    where the item did not sell. Months before the first with full lags are no launches: the
+    data may simply begin there. Launches are summed up per category and shop, so the zero
+    rows are counted and never made.
+    """
+    p, shop, item = cfg.keys
+    monthly = clean.groupBy(*cfg.keys).agg(F.sum("item_cnt_day").alias("units"))
+    first = monthly.groupBy(item).agg(F.min(p).alias(p))
+    categories = catalog.select(item, "item_category_id").dropDuplicates([item])
+    launched = first.where(F.col(p) >= cfg.warmup).join(categories, item).where("item_category_id is not null")
+    sold = monthly.join(launched, [p, item]).groupBy("item_category_id", shop).agg(
+        F.sum(clip("units", cfg.clip_low, cfg.clip_high)).alias("units"))
+    launches = launched.groupBy("item_category_id", p).agg(F.count("*").alias("launches"))
+    rows = launches.join(monthly.select(p, shop).distinct(), p).groupBy("item_category_id", shop).agg(F.sum("launches").alias("rows"))
+    by_shop = rows.join(sold, ["item_category_id", shop], "left").select(
+        "item_category_id", shop, "rows", F.coalesce("units", F.lit(0.0)).alias("units"))
+    by_category = by_shop.groupBy("item_category_id").agg((F.sum("units") / F.sum("rows")).alias("category_mean")).join(
+        launches.groupBy("item_category_id").agg(F.sum("launches").alias("launches")), "item_category_id")
+    wanted = remap_keys(pairs.select(shop, item), cfg).distinct().join(first.select(item), item, "left_anti").join(categories, item, "left")
+    return wanted.join(by_category, "item_category_id", "left").join(
+        by_shop.select("item_category_id", shop, (F.col("units") / F.col("rows")).alias("shop_mean")), ["item_category_id", shop], "left").select(
+        shop, item, "item_category_id", F.coalesce("launches", F.lit(0)).alias("launches"), "category_mean", "shop_mean")

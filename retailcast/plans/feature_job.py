@@ -122,15 +122,62 @@ def write_feature_store(spark: SparkSession, tables: RetailTables, store_dir: st
                         cfg: ForecastConfig = DEFAULT, through_period: int | None = None) -> None:
     """Build the feature store from scratch: ``features`` (the feature table)
     and ``panel`` (keys and the six lagged measures of every panel row), both
-    partitioned by month. With ``through_period`` only sales of months up to
+    partitioned by month, each item's first month of sale in ``first_sales`` and
+    each pair's last panel rows in ``latest``. With ``through_period`` only sales of months up to
     it are used, as when the store was first built at an earlier close."""
     tables = _as_of(tables, through_period, cfg)
-    enriched = checkpointed(spark, enriched_panel(tables, cfg, spark=spark))
+    parts = panel_parts(tables, cfg, spark)
+    enriched = checkpointed(spark, enriched_panel(tables, cfg, parts))
     with_means = checkpointed(spark, features.panel_with_means(enriched, cfg))
     write_parquet(with_means.select(*cfg.keys, *STATE_COLUMNS), f"{store_dir}/panel",
                   partition_by=[cfg.period])
     write_parquet(features.features_from_panel(with_means, cfg), f"{store_dir}/features",
                   partition_by=[cfg.period])
+    write_parquet(panel.first_sale(parts.monthly, cfg), f"{store_dir}/first_sales")
+    write_latest_rows(spark, latest_rows(with_means.filter(F.col(cfg.period) < cfg.horizon), cfg), store_dir)
+
+
+def read_first_sales(spark: SparkSession, store_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Each item's first month of sale. Earlier months that become known are appended."""
+    return (spark.read.parquet(f"{store_dir}/first_sales").groupBy(cfg.item)
+            .agg(F.min("first_sale_date").alias("first_sale_date")))
+
+
+def latest_rows(state: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """The last panel rows of every pair, as many as the longest lag needs; ``rows_back``
+    is 1 for the latest."""
+    back = F.row_number().over(Window.partitionBy(cfg.shop, cfg.item).orderBy(F.desc(cfg.period)))
+    return state.select(*cfg.keys, *STATE_COLUMNS, back.cast("bigint").alias("rows_back")).filter(
+        F.col("rows_back") <= cfg.warmup)
+
+
+def write_latest_rows(spark: SparkSession, rows: DataFrame, store_dir: str, version: int = 1) -> None:
+    """Add a version of the last panel rows to the store; readers take the newest."""
+    rows.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(f"{store_dir}/latest")
+
+
+def read_latest_rows(spark: SparkSession, store_dir: str) -> tuple[DataFrame, int]:
+    """The last panel rows of every pair and their version."""
+    stored = spark.read.parquet(f"{store_dir}/latest")
+    version = stored.agg(F.max("version")).first()[0] or 0
+    return stored.filter(F.col("version") == version).drop("version"), version
+
+
+def add_closed_month(spark: SparkSession, state: DataFrame, store_dir: str, cfg: ForecastConfig = DEFAULT) -> None:
+    """Carry the last panel rows on by the rows of a newly closed month, without reading
+    older ones. A month that is there already is replaced."""
+    known, version = read_latest_rows(spark, store_dir)
+    months = state.select(cfg.period).distinct()
+    older = known.join(F.broadcast(months), cfg.period, "left_anti").drop("rows_back")
+    rows = latest_rows(older.unionByName(state.select(*cfg.keys, *STATE_COLUMNS)), cfg)
+    write_latest_rows(spark, rows, store_dir, version + 1)
+
+
+def panel_state(spark: SparkSession, tables: RetailTables, sold: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Keys and lagged measures of the panel rows of the months in ``sold`` (clean sales)."""
+    monthly = checkpointed(spark, panel.monthly_sales(sold, cfg))
+    rows = enrich_with_dimensions(panel.densify_panel(monthly, cfg), tables, monthly, cfg)
+    return checkpointed(spark, features.panel_with_means(checkpointed(spark, rows), cfg).select(*cfg.keys, *STATE_COLUMNS))
 
 
 def refresh_feature_store(spark: SparkSession, tables: RetailTables, store_dir: str,
@@ -139,29 +186,28 @@ def refresh_feature_store(spark: SparkSession, tables: RetailTables, store_dir:
     (``cfg.horizon``) to the store, without recomputing older months.
 
     The closed month's grid, means and attributes come from its own sales;
-    lags come from the last stored panel rows of each pair. The closed month's
+    lags come from the stored last rows of each pair, and ages from the stored first sales. The closed month's
     partition (which held its horizon rows) and the new horizon's partition are
     replaced; all older partitions stay as they are.
     """
     from ..operators.incremental import overwrite_months
-    clean = cleaning.clean_sales(tables.daily_sales, tables.forecast_pairs, cfg)
-    monthly = panel.monthly_sales(clean.filter(F.col(cfg.period) == closed_period), cfg)
+    clean = cleaning.clean_sales(tables.daily_sales.filter(F.col(cfg.period) == closed_period), tables.forecast_pairs, cfg)
+    monthly = checkpointed(spark, panel.monthly_sales(clean, cfg))
     rows = panel.append_horizon(panel.densify_panel(monthly, cfg), tables.forecast_pairs, cfg)
-    enriched = enrich_with_dimensions(rows, tables, clean, cfg)
-    new = checkpointed(spark, features.panel_with_means(enriched, cfg))
-
-    stored = spark.read.parquet(f"{store_dir}/panel")
-    stored = stored.withColumn(cfg.period, F.col(cfg.period).cast("bigint"))
-    history = (stored.filter(F.col(cfg.period) < closed_period)
-               .join(new.select(cfg.shop, cfg.item).distinct(), [cfg.shop, cfg.item], "left_semi"))
-    # Only the last max(lags) rows of a series feed the new rows' lags.
-    recent = F.row_number().over(Window.partitionBy(cfg.shop, cfg.item)
-                                 .orderBy(F.desc(cfg.period)))
-    history = history.withColumn("_r", recent).filter(F.col("_r") <= cfg.warmup).drop("_r")
+    known = read_first_sales(spark, store_dir, cfg)
+    newly_sold = checkpointed(spark, panel.first_sale(monthly, cfg).join(known.select(cfg.item), cfg.item, "left_anti"))
+    sold = known.union(newly_sold).withColumnRenamed("first_sale_date", cfg.period)
+    new = checkpointed(spark, features.panel_with_means(enrich_with_dimensions(rows, tables, sold, cfg), cfg))
+
+    recent, _ = read_latest_rows(spark, store_dir)
+    history = recent.filter(F.col(cfg.period) < closed_period).drop("rows_back").join(
+        new.select(cfg.shop, cfg.item).distinct(), [cfg.shop, cfg.item], "left_semi")
     combined = history.unionByName(new, allowMissingColumns=True)
     fresh = features.features_from_panel(combined, cfg).filter(F.col(cfg.period) >= closed_period)
     fresh = checkpointed(spark, fresh)
     overwrite_months(spark, fresh, f"{store_dir}/features", store_dir, cfg)
     overwrite_months(spark, new.select(*cfg.keys, *STATE_COLUMNS), f"{store_dir}/panel",
                      store_dir, cfg)
+    add_closed_month(spark, new.filter(F.col(cfg.period) == closed_period), store_dir, cfg)
+    newly_sold.write.mode("append").parquet(f"{store_dir}/first_sales")
     return read_feature_table(spark, f"{store_dir}/features", cfg)

@@ -448,6 +448,21 @@ def refresh_month_features_job(spark: SparkSession, data_dir: str, store_dir: st
     return refresh_feature_store(spark, tables, store_dir, closed, cfg)
 
 
+def latest_pair_rows_job(spark: SparkSession, data_dir: str, store_dir: str | None = None,
+                         cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """The last three panel rows of every pair: stored at the previous close, then carried on
+    by the newly closed month alone."""
+    from .feature_job import add_closed_month, latest_rows, panel_state, read_latest_rows, write_latest_rows
+    store_dir = store_dir or new_run_dir(spark, "latest-rows")
+    tables, closed = read_tables(spark, data_dir), cfg.horizon - 1
+    clean = cleaning.clean_sales(tables.daily_sales, tables.forecast_pairs, cfg)
+    write_latest_rows(spark, latest_rows(panel_state(spark, tables, clean.filter(F.col(cfg.period) < closed), cfg), cfg), store_dir)
+    add_closed_month(spark, panel_state(spark, tables, clean.filter(F.col(cfg.period) == closed), cfg), store_dir, cfg)
+    return read_latest_rows(spark, store_dir)[0].select(
+        cfg.shop, cfg.item, "rows_back", cfg.period, "item_cnt", "transaction_nb", "mean_price",
+        "item_cnt_mean_item", "item_cnt_mean_shop_cat", "item_cnt_mean_city")
+
+
 def restate_late_features_job(spark: SparkSession, data_dir: str, store_dir: str | None = None,
                               cutoff: str = LATE_SALES_CUTOFF) -> DataFrame:
     """Feature table as of ``cutoff``, then restated for the sales loaded since; returns the
@@ -498,6 +513,11 @@ def forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fj.forecast(spark, data_dir)
 
 
+def launch_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected first-month units for pairs whose item has never sold."""
+    return reports.launch_forecast(_clean(spark, data_dir), _pairs(spark, data_dir), read_table(spark, data_dir, "item_catalog"))
+
+
 def pair_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales history of every distinct pair to forecast: months sold, units,
     first and last month, recent mean."""

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.calendar import written_day
+
 DAILY_SALES = T.StructType([
     T.StructField("date", T.StringType()),
     T.StructField("date_block_num", T.LongType()),
@@ -62,18 +64,6 @@ SCHEMAS = {
     "sales_feed": SALES_FEED,
 }
 
-# The monthly measures and the written feature table.
-MONTHLY = T.StructType([
-    T.StructField("date_block_num", T.LongType()),
-    T.StructField("shop_id", T.LongType()),
-    T.StructField("item_id", T.LongType()),
-    T.StructField("item_cnt", T.DoubleType()),
-    T.StructField("transaction_nb", T.LongType()),
-    T.StructField("transaction", T.DoubleType()),
-    T.StructField("mean_price", T.DoubleType()),
-])
-
-
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns by name, in schema order, cast to its types."""
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -127,6 +117,13 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
     return conform(reader.csv(path), schema)
 
 
+def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Daily sales from a CSV file with a header, in any column order. The date is parsed;
+    a row whose date is no real day stays, without one."""
+    columns = T.StructType([f for f in DAILY_SALES if f.name != "loaded_at"])
+    return read_csv_table(spark, path, columns).withColumn("date", written_day("date"))
+
+
 def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> None:
     """Write with a header and no row index; ordered output if asked."""
     out = df.orderBy(*order_by) if order_by else df
