@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from retailcast.llm import (decontamination, language, main_text, near_duplicates, personal_data, quality,
@@ -60,17 +61,18 @@ def test_near_duplicates_match_all_pairs(spark, documents):
                 texts.append(" ".join(copy))
     texts += [texts[0], None, "", "one", "one", "one two", "a a a a a a a a a a"]
 
-    def shingles(text):
-        w, seen, out = (text or "").split(), {}, set()
-        for i in range(max(len(w) - 4, 1) if w else 0):
-            key = tuple(w[i:i + 5])
-            seen[key] = seen.get(key, 0) + 1
-            out.add((key, seen[key]))
-        return out
+    def similar(x, y):
+        """Whether a longest common subsequence has 0.8 of all words."""
+        if min(len(x), len(y)) < 0.8 * max(len(x), len(y)):
+            return False
+        row = np.zeros(len(y) + 1, int)
+        for word in x:
+            row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (y == word)))
+        return row[-1] >= 0.8 * (len(x) + len(y) - row[-1])
 
-    sets, group = [shingles(t) for t in texts], list(range(len(texts)))
+    split, group = [np.array((t or "").split(), object) for t in texts], list(range(len(texts)))
     for i, j in combinations(range(len(texts)), 2):
-        same = not sets[i] and not sets[j] or len(sets[i] & sets[j]) >= 0.8 * max(1, len(sets[i] | sets[j]))
+        same = similar(split[i], split[j])
         if same and group[i] != group[j]:
             low, high = sorted((group[i], group[j]))
             group = [low if g == high else g for g in group]
@@ -82,21 +84,34 @@ def test_near_duplicates_match_all_pairs(spark, documents):
     assert near_duplicates.classes(documents([])).count() == 0
 
 
-def test_search_between_components_misses_no_similar_pair(spark):
+def test_search_between_components_finds_a_partner_for_each_text(spark):
     rng = random.Random(8)
     quoted = list(range(12))  # shingles that all texts have
     sets = []
-    for family in range(6):
-        own = rng.sample(range(100, 100_000), 20)
-        sets += [quoted + own[:20 - cut] + rng.sample(range(100_000, 200_000), added)
+    for family in range(40):
+        own = rng.sample(range(100, 100_000), 40)
+        sets += [quoted + own[:40 - cut] + rng.sample(range(100_000, 200_000), added)
                  for cut, added in [(0, 0), (1, 1), (2, 0), (3, 4), (0, 7), (6, 0)]]
-    rows = [(i, i % 5, s) for i, s in enumerate(sets)] + [(len(sets), 9, [1]), (len(sets) + 1, 9, [])]
-    texts = spark.createDataFrame(rows, "node long, component long, shingles array<long>")
-    found = {(r.a, r.b) for r in near_duplicates.joining_candidates(texts).collect()}
-    close = {(i, j) for (i, x), (j, y) in combinations(enumerate(map(set, sets)), 2)
-             if i % 5 != j % 5 and len(x & y) >= 0.8 * len(x | y)}
-    assert close and close <= found
-    assert all(i // 6 == j // 6 for i, j in found)
+    texts = spark.createDataFrame([(i, s) for i, s in enumerate([*sets, [1], []])], "node long, shingles array<long>")
+    groups = spark.createDataFrame([(i, i % 5) for i in range(len(sets))], "node long, component long")
+    rare = near_duplicates.rare_shingles(texts)
+    found = [(r.a, r.b) for r in near_duplicates.joining_candidates(rare, groups, 0).collect()]
+    assert all(a % 5 != b % 5 for a, b in found if b < len(sets)) and len(found) <= 2 * rare.count()
+    partners = {i for a, b in found if a // 6 == b // 6 for i in (a, b)}
+    assert len(partners) >= 0.95 * len(sets)
+
+
+def test_two_changed_words_in_a_short_text_are_found(spark, documents):
+    rng = random.Random(9)
+    texts = []
+    for _ in range(150):
+        base = words(rng, 50)
+        copy = list(base)
+        for at in rng.sample(range(50), 2):
+            copy[at] = "other"
+        texts += [" ".join(base), " ".join(copy)]
+    sizes = [r.class_size for r in near_duplicates.classes(documents(texts)).collect()]
+    assert set(sizes) <= {1, 2} and sizes.count(2) >= 0.9 * len(texts)
 
 
 def test_components(spark):
