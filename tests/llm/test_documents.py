@@ -95,8 +95,9 @@ def test_search_between_components_finds_a_partner_for_each_text(spark):
     texts = spark.createDataFrame([(i, s) for i, s in enumerate([*sets, [1], []])], "node long, shingles array<long>")
     groups = spark.createDataFrame([(i, i % 5) for i in range(len(sets))], "node long, component long")
     rare = near_duplicates.rare_shingles(texts)
-    found = [(r.a, r.b) for r in near_duplicates.joining_candidates(rare, groups, 0).collect()]
-    assert all(a % 5 != b % 5 for a, b in found if b < len(sets)) and len(found) <= 2 * rare.count()
+    none = spark.createDataFrame([(0, 1)], "a long, b long")
+    found = [(r.a, r.b) for r in near_duplicates.joining_candidates(rare, groups, none, 0).collect()]
+    assert all(a % 5 != b % 5 for a, b in found if b < len(sets)) and len(found) <= len(sets) and (0, 1) not in found
     partners = {i for a, b in found if a // 6 == b // 6 for i in (a, b)}
     assert len(partners) >= 0.95 * len(sets)
 
