@@ -102,6 +102,12 @@ def test_search_between_components_finds_a_partner_for_each_text(spark):
     assert len(partners) >= 0.95 * len(sets)
 
 
+def test_different_texts_without_or_with_equal_ids_all_stay(spark):
+    rows = [(None, "one text"), (None, "another"), (None, "another"), (7, "a third"), (7, "and a fourth")]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.text for r in kept.collect()) == ["a third", "and a fourth", "another", "one text"]
+
+
 def test_two_changed_words_in_a_short_text_are_found(spark, documents):
     rng = random.Random(9)
     texts = []
