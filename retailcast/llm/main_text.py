@@ -1,12 +1,22 @@
 """Main text of web pages by the distribution of text over line blocks.
 
-Markup is stripped into lines, one for each block of the page. Menus, forms,
-adverts and the like leave blank lines, as do blocks outside the article where a
-page marks one that holds most of the text. Inside that article they leave
-nothing, so that it stays one stretch. The text lengths of each three
-consecutive lines are summed. Where this sum dives to zero, a stretch of text ends;
-a stretch is main text if the sum surges over a threshold in it, and is then kept
-whole, short first and last lines included.
+Markup is stripped into lines, one for each block of the page. A line weighs as
+much as its text outside links, so menus and link lists weigh nothing, whatever
+their markup. The weights of each three consecutive lines are summed. Where this
+sum dives to zero, a stretch of text ends; a stretch is main text if the sum
+surges over a threshold in it, and is then kept from its first to its last line
+with weight, short ones included.
+
+Tags and names support the distribution:
+
+* Forms, adverts, notices, comments and the like weigh nothing and leave as many
+  blank lines as they fill, so a button below a headline divides nothing. Page
+  headers, footers, menus and asides always divide.
+* Parts named as lists of links ("related", "share") go only if they are such
+  lists: one whose text surges with few links in it is a section of the text.
+* The first main headline begins a stretch.
+* Where a page marks an article that holds most of the text, what lies outside is
+  blank, and all of the article stays, links included.
 
 Character references are decoded, white space in a block becomes one space, and
 blocks are joined by one space in page order. Null or empty pages, and pages
@@ -17,6 +27,7 @@ from __future__ import annotations
 
 import re
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -32,11 +43,14 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
              "small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BOILERPLATE = set("head nav header footer aside form menu dialog button select fieldset object audio video canvas map".split())
+# Parts that end a stretch of text wherever they stand.
+DIVIDING = {"head", "nav", "header", "footer", "aside", "menu"}
 # Words in a class or id, and roles, of parts that are no article.
 PART_NAMES = set("""ad ads adv advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments
-    consent cookie cookies copyright disqus footer gdpr header menu modal nav navbar navigation newsletter notice notices
-    pagination paywall popup promo promoted promotion recommended related respond share sharing sidebar skip social
-    sponsor sponsored subscribe subscription tags teaser toolbar widget""".split())
+    consent cookie cookies copyright disqus footer gdpr header modal navbar newsletter notice notices pagination paywall
+    popup promo respond sidebar skip sponsor sponsored subscribe subscription toolbar widget""".split())
+# Words for lists of links; they may also name a section of an article.
+LIST_NAMES = set("menu nav navigation promoted promotion recommended related share sharing social tags teaser".split())
 PART_ROLES = set("alert banner complementary contentinfo dialog form menu navigation search".split())
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
@@ -45,30 +59,49 @@ WHOLE = {"html", "body", *ARTICLE}
 
 LINES = 3
 SURGE = 80
+# A section of an article has at most this share of its text in links.
+MOST_LINKED = 0.2
+ARTICLE_PART, LINK_LIST = 1, 2
 
 
-def _is_part(name: str, attributes: str) -> bool:
-    """Whether an element's name or attributes mark it as no article."""
+class Line(NamedTuple):
+    """A block's text. ``weight`` is the length of what lies outside links;
+    ``links`` numbers the link list that holds the line, if any."""
+    text: str
+    weight: int
+    article: bool = False
+    part: bool = False
+    links: int = 0
+    divides: bool = False
+
+
+def _part_kind(name: str, attributes: str) -> int:
+    """Whether an element's name or attributes mark it as no article, or as what
+    may be a list of links; else 0."""
     if name in BOILERPLATE:
-        return True
+        return ARTICLE_PART
     if not attributes or name in WHOLE:
-        return False
+        return 0
+    if HIDDEN.search(attributes):
+        return ARTICLE_PART
+    kind = 0
     for key, value in NAMES.findall(attributes):
         words = re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower())
         if not (PART_ROLES if key.lower() == "role" else PART_NAMES).isdisjoint(words):
-            return True
-    return bool(HIDDEN.search(attributes))
+            return ARTICLE_PART
+        if not LIST_NAMES.isdisjoint(words):
+            kind = LINK_LIST
+    return kind
 
 
-def page_lines(html: str) -> list[tuple[str, bool, bool]]:
-    """The lines of a page: text, whether it lies in an article, and whether it
-    lies in a part that is none."""
+def page_lines(html: str) -> list[Line]:
+    """The lines of a page."""
     tags = list(MARKUP.finditer(html))
     # Pair the tags first: a part that is never closed must not hide the rest.
     closes, open_ = {}, {}
     for i, tag in enumerate(tags):
         name = (tag[3] or "").lower()
-        if not name or name in INLINE or name in VOID:
+        if not name or name in INLINE and name != "a" or name in VOID:
             continue
         if not tag[2]:
             open_.setdefault(name, []).append(i)
@@ -76,66 +109,112 @@ def page_lines(html: str) -> list[tuple[str, bool, bool]]:
             closes[open_[name].pop()] = i
     # A wrapper around the headline or the article is no part, whatever its name.
     heads = [i for i, tag in enumerate(tags) if tag[3] and not tag[2] and tag[3].lower() in {"h1", *ARTICLE}]
-    lines, words, at = [], [], 0
-    part_until = article_until = next_head = 0
+    lines, words, unlinked, at = [], [], [], 0
+    part_until = list_until = list_begin = article_until = link_until = next_head = 0
+    headline = began = divides = False
+
+    def read(upto: int | None):
+        words.append(html[at:upto])
+        if not link_until or headline:
+            unlinked.append(words[-1])
 
     def end_line():
         text = " ".join(unescape("".join(words)).split())
-        words.clear()
         if text:
-            lines.append((text, article_until > 0, part_until > 0))
+            own = " ".join(unescape("".join(unlinked)).split())
+            lines.append(Line(text, len(own) if re.search(r"\w", own) else 0, article_until > 0, part_until > 0,
+                              list_begin if list_until else 0))
+        words.clear()
+        unlinked.clear()
 
     for i, tag in enumerate(tags):
-        words.append(html[at:tag.start()])
+        read(tag.start())
         at = tag.end()
         name = (tag[3] or "").lower()
+        if name == "a":
+            link_until = 0 if i == link_until else closes.get(i, link_until)
         if name in INLINE or not name and not tag[1]:
             continue
         end_line()
         if i == part_until:
+            if divides:
+                lines.append(Line("", 0, article_until > 0, True, divides=True))
             part_until = 0
-            lines.append(("", article_until > 0, True))
+        if i == list_until:
+            list_until = 0
         if i == article_until:
             article_until = 0
-        if tag[2] or i not in closes:
+        if name == "h1":
+            headline = not tag[2] and i in closes
+            if headline and not began and not part_until:
+                began = True
+                lines.append(Line("", 0, article_until > 0, True, divides=True))
+        if tag[2] or i not in closes or part_until:
             continue
-        if name in ARTICLE and not article_until and not part_until:
+        if name in ARTICLE and not article_until:
             article_until = closes[i]
-        elif not part_until and _is_part(name, tag[4]):
+        elif kind := _part_kind(name, tag[4]):
             while next_head < len(heads) and heads[next_head] < i:
                 next_head += 1
             wraps = next_head < len(heads) and heads[next_head] < closes[i]
             if name == "header" and article_until or wraps and name not in BOILERPLATE - {"form", "header"}:
                 continue
-            part_until = closes[i]
-    words.append(html[at:])
+            if kind == ARTICLE_PART:
+                part_until, divides = closes[i], name in DIVIDING
+            elif not list_until:
+                list_until, list_begin = closes[i], i + 1
+    read(None)
     end_line()
     return lines
 
 
+def _surge(weights: list[int]) -> int:
+    """The largest sum of consecutive lines."""
+    return max((sum(weights[i:i + LINES]) for i in range(len(weights))), default=0)
+
+
+def _drop_link_lists(lines: list[Line]) -> list[Line]:
+    """Mark the lines of link lists as parts, but for those that are sections of text."""
+    lists: dict[int, list[Line]] = {}
+    for line in lines:
+        if line.links and not line.part:
+            lists.setdefault(line.links, []).append(line)
+    sections = {n for n, own in lists.items() if _surge([x.weight for x in own]) >= SURGE
+                and sum(x.weight for x in own) >= (1 - MOST_LINKED) * sum(len(x.text) for x in own)}
+    return [line._replace(part=True) if line.links in lists and line.links not in sections else line for line in lines]
+
+
 def main_text(html: str | None) -> str:
     """The main text of one page."""
-    lines = page_lines(html or "")
-    inside = sum(len(text) for text, article, part in lines if article and not part)
-    total = sum(len(text) for text, _, part in lines if not part)
-    marked = 2 * inside >= total > 0
-    kept: list[str] = []
-    for text, article, part in lines:
-        if part and article and marked:
-            continue
-        # Any other part leaves as many blank lines as a dive needs.
-        kept += [text] if not part and (article or not marked) else [""] * LINES
-    kept += [""] * LINES
-    sums = [sum(map(len, kept[i:i + LINES])) for i in range(len(kept) - LINES + 1)]
+    lines = _drop_link_lists(page_lines(html or ""))
+    inside = sum(len(x.text) for x in lines if x.article and not x.part)
+    total = sum(x.weight for x in lines if not x.part)
+    marked = inside > 0 and 2 * inside >= total
+    kept: list[tuple[str, int]] = []
+    for line in lines:
+        if marked:
+            if line.article and not line.part:
+                kept.append((line.text, len(line.text)))
+            elif not line.article:
+                kept += [("", 0)] * LINES
+        elif line.part:
+            kept += [("", 0)] * (LINES if line.divides else 1)
+        else:
+            kept.append((line.text, line.weight))
+    kept += [("", 0)] * LINES
+    sums = [sum(weight for _, weight in kept[i:i + LINES]) for i in range(len(kept) - LINES + 1)]
+    # Pages whose text is all short, or all links, still have a main text.
     threshold, out, region, peak = min(SURGE, max(sums) / 2), [], [], 0
-    for text, block in zip(kept, sums):
+    for (text, weight), block in zip(kept, sums):
         if block:
-            region += [text] if text else []
+            region += [(text, weight)] if weight or region and text else []
             peak = max(peak, block)
             continue
         # A dive: what lies between it and the last one stays if it surged.
         if peak and peak >= threshold:
-            out += region
+            while not region[-1][1]:
+                region.pop()
+            out += [text for text, _ in region]
         region, peak = [], 0
     return " ".join(out)
 

@@ -2,14 +2,15 @@
 
 Documents that pass the fixed limits are compared with the others of their
 language and source. Each group's centre and covariance come from the minimum
-covariance determinant: starting at medians and absolute deviations, the
-estimate is taken again and again from the three quarters of the documents
-nearest to it. A document is rejected if its squared Mahalanobis distance from
-the centre exceeds a limit.
-
-Null texts count as empty and fail the fixed limits. Sources with few documents
-of a language are pooled; a pool that is still too small rejects nothing.
-Documents without language or source form groups of their own.
+covariance determinant: from several starts, the estimate is taken again and
+again from the three quarters of the documents nearest to it, and the start that
+ends at the smallest determinant wins. A document is rejected if its squared
+Mahalanobis distance from the centre exceeds a limit.
+
+Null texts count as empty and fail the fixed limits. Documents of a source with
+few texts of their language are compared with the whole language, those of a rare
+language with the whole table; only a table of fewer than fifty documents rejects
+nothing by distance. Documents without language or source form groups of their own.
 """
 
 from __future__ import annotations
@@ -78,31 +79,56 @@ def text_statistics(text: Column) -> Column:
         F.size(F.split(text, "\n", -1)).alias("n_lines"))
 
 
+def _moments(rows: DataFrame, keys: list[str], centre: dict[str, Column], around: dict[str, Column]) -> DataFrame:
+    """Per group, the centre and the covariances of the given columns."""
+    names = list(FLOORS)
+    return _factor(rows.groupBy(*keys).agg(
+        *[centre[x].alias(f"c_{x}") for x in names],
+        *[F.covar_pop(around[a], around[b]).alias(f"v_{a}_{b}") for i, a in enumerate(names) for b in names[:i + 1]]))
+
+
+def _starts(stats: DataFrame, keys: list[str]) -> DataFrame:
+    """Three first estimates for each group, numbered by ``start``: medians with
+    absolute deviations, all documents alike, and directions from the medians, in
+    which far documents weigh no more than near ones."""
+    names = list(FLOORS)
+    plain = {x: F.col(x) for x in names}
+    middle = materialize(stats.groupBy(*keys).agg(
+        *[F.percentile_approx(x, 0.5, 1000).alias(f"m_{x}") for x in names]), "quality-medians")
+    spread = materialize(_with(stats, middle, keys).groupBy(*keys).agg(
+        *[F.first(f"m_{x}").alias(f"m_{x}") for x in names],
+        *[F.greatest(1.4826 * F.percentile_approx(F.abs(F.col(x) - F.col(f"m_{x}")), 0.5, 1000), F.lit(FLOORS[x])).alias(f"d_{x}")
+          for x in names]), "quality-spread")
+    medians = spread.select(*keys, *[F.col(f"m_{x}").alias(f"c_{x}") for x in names], *[
+        (F.col(f"d_{a}") if a == b else F.lit(0.0)).alias(f"l_{a}_{b}") for i, a in enumerate(names) for b in names[:i + 1]])
+    away = {x: F.col(x) - F.col(f"m_{x}") for x in names}
+    length = F.sqrt(reduce(lambda x, y: x + y, [(away[x] / F.col(f"d_{x}")) ** 2 for x in names]))
+    starts = [medians, _moments(stats, keys, {x: F.avg(x) for x in names}, plain),
+              _moments(_with(stats, spread, keys), keys, {x: F.first(f"m_{x}") for x in names},
+                       {x: away[x] / F.greatest(length, F.lit(1e-9)) for x in names})]
+    return reduce(DataFrame.unionByName, [start.withColumn("start", F.lit(i)) for i, start in enumerate(starts)])
+
+
 def score_groups(stats: DataFrame, keys: list[str]) -> DataFrame:
     """Add ``distance``, the squared robust distance of each row from its group.
 
     ``stats`` is a written table with the statistics of FLOORS. Each step is one
-    aggregation with a row per group, however large the groups are.
+    aggregation with a row per group and start, however large the groups are.
     """
-    names = list(FLOORS)
-    middle = stats.groupBy(*keys).agg(*[F.percentile_approx(x, 0.5, 1000).alias(f"c_{x}") for x in names])
-    around = _with(stats, middle, keys)
-    spread = around.groupBy(*keys).agg(
-        *[F.first(f"c_{x}").alias(f"c_{x}") for x in names],
-        *[F.percentile_approx(F.abs(F.col(x) - F.col(f"c_{x}")), 0.5, 1000).alias(f"d_{x}") for x in names])
-    # The first estimate has no correlations.
-    model = spread.select(*keys, *[f"c_{x}" for x in names], *[
-        (F.greatest(1.4826 * F.col(f"d_{a}"), F.lit(FLOORS[a])) if a == b else F.lit(0.0)).alias(f"l_{a}_{b}")
-        for i, a in enumerate(names) for b in names[:i + 1]])
+    names, each = list(FLOORS), [*keys, "start"]
+    values = stats.select(*keys, *names)
+    model = _starts(values, keys)
     for _ in range(STEPS):
-        near = _distances(_with(stats, materialize(model, "quality-model"), keys))
-        limit = materialize(near.groupBy(*keys).agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit")),
+        near = _distances(_with(values, materialize(model, "quality-model"), keys))
+        limit = materialize(near.groupBy(*each).agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit")),
                             "quality-limit")
-        core = _with(near, limit, keys).where(F.col("distance") <= F.col("limit"))
-        model = _factor(core.groupBy(*keys).agg(
-            *[F.avg(x).alias(f"c_{x}") for x in names],
-            *[F.covar_pop(a, b).alias(f"v_{a}_{b}") for i, a in enumerate(names) for b in names[:i + 1]]), keys)
-    scored = _distances(_with(stats, materialize(model, "quality-model"), keys))
+        core = _with(near, limit, each).where(F.col("distance") <= F.col("limit"))
+        model = _moments(core, each, {x: F.avg(x) for x in names}, {x: F.col(x) for x in names})
+    determinant = reduce(lambda x, y: x * y, [F.col(f"l_{x}_{x}") for x in names])
+    fields = [c for c in model.columns if c not in each]
+    best = model.groupBy(*keys).agg(F.min(F.struct(determinant.alias("determinant"), "start", *fields)).alias("best"))
+    best = materialize(best.select(*keys, *[f"best.{c}" for c in fields]), "quality-model")
+    scored = _distances(_with(stats, best, keys))
     scale = scored.groupBy(*keys).agg((F.percentile_approx("distance", 0.5, 1000) / CHI_MEDIAN).alias("scale"))
     # Never below 1: the floors keep tight groups from being scaled up.
     return _with(scored, materialize(scale, "quality-scale"), keys).withColumn(
@@ -114,7 +140,7 @@ def _with(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(groups, keys, "left")
 
 
-def _factor(moments: DataFrame, keys: list[str]) -> DataFrame:
+def _factor(moments: DataFrame) -> DataFrame:
     """The Cholesky factor of each group's covariance, its variances floored."""
     names, out = list(FLOORS), moments
     for i, a in enumerate(names):
@@ -136,6 +162,32 @@ def _distances(rows: DataFrame) -> DataFrame:
     return rows.drop(*[c for c in rows.columns if c[:2] in ("z_", "l_", "c_")])
 
 
+def _pools(passed: DataFrame) -> DataFrame:
+    """For each language and source, the groups that its documents belong to.
+
+    They are judged in one: their source, if it has enough documents of the
+    language, else the language, else the whole table. They also count in the
+    wider groups that judge others.
+    """
+    by_source = materialize(passed.groupBy("g_lang", "g_source").agg(F.count("*").alias("n")), "quality-sizes")
+    by_lang = by_source.groupBy("g_lang").agg(F.sum("n").alias("total"), F.min("n").alias("least"))
+    whole = by_lang.agg(F.sum("total").alias("n"), F.min("total").alias("least")).first()
+    enough = (whole.n or 0) >= SMALLEST_GROUP
+    level = F.when(F.col("total") < SMALLEST_GROUP, 3).when(F.col("n") < SMALLEST_GROUP, 2).otherwise(1)
+    wide = F.lit("*")
+
+    def pool(number: int, used: Column) -> Column:
+        return F.when(used, F.struct(F.col("g_lang").alias("p_lang") if number < 3 else wide.alias("p_lang"),
+                                     F.col("g_source").alias("p_source") if number < 2 else wide.alias("p_source"),
+                                     (level == number).alias("judged")))
+
+    pools = F.array_compact(F.array(
+        pool(1, level == 1), pool(2, (F.col("total") >= SMALLEST_GROUP) & (F.col("least") < SMALLEST_GROUP)),
+        pool(3, F.lit(enough and whole.least < SMALLEST_GROUP))))
+    return materialize(by_source.join(by_lang, "g_lang").where(F.lit(enough)).select("g_lang", "g_source", pools.alias("pools")),
+                       "quality-pools")
+
+
 def judge(documents: DataFrame, text: str = "text", lang: str = "lang", source: str = "source",
           keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """A row for each document: the columns in ``keep``, its statistics,
@@ -154,15 +206,13 @@ def judge(documents: DataFrame, text: str = "text", lang: str = "lang", source:
                 F.sqrt(F.col("s.n_dup_lines") / (F.col("s.n_lines") + 5)).alias("x_lines")), "quality-statistics")
     # Null keys would not join; a prefix keeps them apart from every value.
     named = counted.withColumns({c: F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("")) for c in ("g_lang", "g_source")})
-    sizes = named.where(~F.col("base_failed")).groupBy("g_lang", "g_source").agg(F.count("*").alias("g_n"))
-    pooled = sizes.withColumn("g_pool", F.when(F.col("g_n") >= SMALLEST_GROUP, F.col("g_source")).otherwise("*"))
-    grouped = pooled.groupBy("g_lang", "g_pool").agg(F.sum("g_n").alias("g_total"))
-    pooled = pooled.join(grouped, ["g_lang", "g_pool"]).select("g_lang", "g_source", "g_pool", "g_total")
-    named = named.join(pooled, ["g_lang", "g_source"], "left")
-    compared = ~F.col("base_failed") & (F.coalesce("g_total", F.lit(0)) >= SMALLEST_GROUP)
-    table = materialize(named.withColumn("compared", compared), "quality-groups")
-    scored = score_groups(table.where("compared"), ["g_lang", "g_pool"])
-    rest = table.where("not compared").withColumn("distance", F.lit(None).cast("double"))
+    named = named.join(_pools(named.where(~F.col("base_failed"))), ["g_lang", "g_source"], "left")
+    compared = ~F.col("base_failed") & F.col("pools").isNotNull()
+    members = named.where(compared).withColumn("pool", F.explode("pools")).select(
+        "*", "pool.p_lang", "pool.p_source", "pool.judged").drop("pools", "pool")
+    scored = score_groups(materialize(members, "quality-groups"), ["p_lang", "p_source"]).where("judged").drop(
+        "p_lang", "p_source", "judged")
+    rest = named.where(~F.coalesce(compared, F.lit(False))).drop("pools").withColumn("distance", F.lit(None).cast("double"))
     out = scored.unionByName(rest)
     return out.select(*keep, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                       (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE)).alias("kept"),

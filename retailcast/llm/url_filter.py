@@ -46,15 +46,31 @@ def address(url: Column) -> Column:
     return F.when(host(url) != "", name)
 
 
+def resolve(url: Column, link: Column) -> Column:
+    """The full address of a link in a page: relative paths start at the folder of
+    the page's path, queries alone at the path. Null for links of other kinds."""
+    site = F.regexp_extract(url, r"^((?s:.*?)://[^/?#]*)", 1)
+    target, query = F.regexp_extract(link, r"^[^?#]*", 0), F.regexp_extract(link, r"[?#].*$", 0)
+    steps = F.split(F.concat(F.regexp_extract(path(url), r"^(?s:.*)/", 0), target), "/")
+    # Each ".." takes back the step before it, if there is one.
+    walked = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: F.when(
+        step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).when(
+        step.isin("", "."), done).otherwise(F.array_append(done, step)))
+    relative = F.concat(site, F.lit("/"), F.array_join(walked, "/"), query)
+    return (F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+            .when(link.startswith("//"), F.concat(F.lit("http:"), link))
+            .when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+            .when(link.startswith("/"), F.concat(site, link))
+            .when(target == "", F.concat(site, path(url), query))
+            .otherwise(relative))
+
+
 def links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Alias edges in pages: canonical links and redirects by a meta element.
-    Relative addresses belong to the page's host."""
+    Relative addresses are resolved against the page's url."""
     def target(pattern: str) -> Column:
         found = F.regexp_extract(F.col(html), pattern, 1)
-        site = F.regexp_extract(F.col(url), r"^((?s:.*?)://[^/?#]*)", 1)
-        full = F.when(found.contains("://"), found).when(found.startswith("//"), F.concat(F.lit("http:"), found)).when(
-            found.startswith("/"), F.concat(site, found))
-        return F.when(found != "", full)
+        return F.when(found != "", resolve(F.col(url), found))
 
     ends = pages.where(F.col(html).rlike("(?i)canonical|http-equiv")).select(
         F.col(url).alias("a"), F.explode(F.array(target(CANONICAL), target(REFRESH))).alias("b"))

@@ -169,6 +169,32 @@ def test_parts_inside_an_article_do_not_divide_it():
     assert main_text.main_text(page) == f"Short headline {long}Short end."
 
 
+LONG = "A sentence that is repeated to be long enough for the main text of a page. " * 3
+
+
+def test_page_text_without_marked_article():
+    # Made-up pages: menus and notices without names, a button below a short headline.
+    menu = "".join(f"<li><a href=/{i}>Menu entry {i} of the page</a> |" for i in range(6))
+    page = f"""<body><div>My site</div><ul>{menu}</ul><div><h1>Short headline</h1><button>Share</button><p>{LONG}</p>
+      <div class="advert"><p>Buy now</p></div><p>See <a href=/x>this</a>.</p></div><ul>{menu}</ul><div>Imprint</div></body>"""
+    assert main_text.main_text(page) == f"Short headline {LONG}See this."
+
+
+def test_the_surge_threshold_decides(monkeypatch):
+    menu = "<li><a href=/>Home</a>" * 4
+    page = f"<body><p>{LONG}</p><ul>{menu}</ul><p>All rights reserved.</p></body>"
+    assert main_text.main_text(page) == LONG.strip()
+    monkeypatch.setattr(main_text, "SURGE", 0)
+    assert main_text.main_text(page) == f"{LONG}All rights reserved."
+
+
+def test_sections_named_like_link_lists_stay_if_they_hold_text():
+    for start, end in (("<article>", "</article>"), ("<div>", "</div>")):
+        page = f"""<body>{start}<h1>Head</h1><p>{LONG}</p><section class="related-work"><h2>Related work</h2><p>{LONG}</p></section>
+          <p>The end.</p><div class="related"><a href=/1>Another article of this site</a><a href=/2>{LONG}</a></div>{end}</body>"""
+        assert main_text.main_text(page) == f"Head {LONG}Related work {LONG}The end."
+
+
 def test_secrets_need_their_complements(spark, documents):
     # Made-up credentials.
     weak = "Qm9vVGhpczEyMzQ1Njc4OTAxAa"
@@ -216,6 +242,29 @@ def test_url_aliases(spark):
                    (6, "allow", False), (7, "allow", False), (7, "allow", False)]
 
 
+def test_relative_links(spark):
+    cases = [("http://a.org/news/today?x=1", "story.html", "http://a.org/news/story.html"), ("http://a.org", "s", "http://a.org/s"),
+             ("http://a.org/news/today", "?id=3", "http://a.org/news/today?id=3"), ("http://a.org/a/b/c", "../../../d", "http://a.org/d"),
+             ("http://a.org/a/b", "/d?u=http://x", "http://a.org/d?u=http://x"), ("http://a.org/a/", "./d", "http://a.org/a/d"),
+             ("https://a.org/a", "//b.org/c", "http://b.org/c"), ("http://a.org/a", "mailto:x", None), ("http://a.org/a", "https://b.org", "https://b.org")]
+    table = spark.createDataFrame(cases, "url string, link string, want string")
+    rows = table.select("want", url_filter.resolve(F.col("url"), F.col("link")).alias("got")).collect()
+    assert [r.got for r in rows] == [r.want for r in rows]
+
+
+def test_documents_of_small_groups_are_compared_too(spark, documents):
+    rng = random.Random(6)
+    table = documents([" ".join(words(rng, 60)) for _ in range(90)], lang="xx")
+    for i, (lang, source) in enumerate([("xx", "small"), ("yy", "s"), (None, None)]):
+        odd = " ".join(w + "***" for w in words(rng, 60))
+        table = table.union(documents([" ".join(words(rng, 60)), odd], ids=[100 + 2 * i, 101 + 2 * i], lang=lang, source=source))
+    rows = {r.doc_id: r for r in quality.judge(table).collect()}
+    assert len(rows) == 96 and all(r.distance is not None for r in rows.values())
+    assert [i for i, r in rows.items() if not r.kept and i >= 90] == [101, 103, 105]
+    few = quality.judge(table.where("doc_id > 90")).collect()
+    assert len(few) == 6 and all(r.kept and r.distance is None for r in few)
+
+
 def test_quality_statistics_and_outliers(spark, documents):
     rng = random.Random(5)
     good = [" ".join(words(rng, rng.randint(40, 90))) for _ in range(120)]
