@@ -33,6 +33,7 @@ EM_ROUNDS = 10
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 # Labelled characters per language that a model is learned from, about.
 SAMPLE_CHARS = 6_000_000
+PIECE_CHARS = 10_000
 
 
 @lru_cache(maxsize=1)
@@ -104,9 +105,11 @@ class LanguageModel:
         """Learn from a table of texts and their languages; rows where either is
         null teach nothing.
 
-        From each language come about ``sample_chars`` characters, taken by a
-        hash of the text, so the work and the model are bounded. The model has
-        one number per language and bucket and is held by the driver.
+        From each language come about ``sample_chars`` characters, so the work and
+        the model are bounded. They are drawn in pieces of texts, by a hash of the
+        piece and its position, so that a language with a few very long texts is
+        learned too. The model has one number per language and bucket and is held
+        by the driver.
         """
         rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
         volume = {r["lang"]: r["n"] for r in
@@ -114,8 +117,11 @@ class LanguageModel:
         if not volume:
             return cls([], np.zeros((0, BUCKETS), np.float32))
         share = F.create_map(*[F.lit(x) for k, n in volume.items() for x in (k, min(1.0, sample_chars / n))])
-        draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6
-        counts = (rows.where(draw < share[F.col("lang")])
+        pieces = F.when(F.length("text") <= PIECE_CHARS, F.array("text")).otherwise(
+            F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PIECE_CHARS}}}"), F.lit(0)))
+        draw = F.pmod(F.xxhash64("text", "position"), F.lit(1_000_000)) / 1e6
+        counts = (rows.select(F.posexplode(pieces).alias("position", "text"), "lang")
+                  .where(draw < share[F.col("lang")]).select("text", "lang")
                   .mapInArrow(_count, "lang string, bucket int, n long")
                   .groupBy("lang", "bucket").agg(F.sum("n").alias("n")))
         table = counts.toPandas()

@@ -33,6 +33,15 @@ def test_languages_and_mixtures(spark, documents):
     assert language.LanguageModel.learn(train.limit(0)).predict(F.col("text"), spark) is not None
 
 
+def test_a_language_in_one_long_text_is_learned(spark, documents):
+    rng = random.Random(7)
+    table = documents([" ".join(words(rng, 60, "abcde")) for _ in range(300)], lang="xx")
+    for i, letters in enumerate(("vwxyz", "klmno", "fghij")):
+        table = table.union(documents([" ".join(words(rng, 40_000, letters))], ids=[1000 + i], lang=f"long{i}"))
+    model = language.LanguageModel.learn(table, sample_chars=40_000)
+    assert model.langs == ["long0", "long1", "long2", "xx"]
+
+
 def test_near_duplicates_match_all_pairs(spark, documents):
     rng = random.Random(2)
     texts = []
