@@ -63,6 +63,8 @@ class ForecastConfig:
 
     # Largest row count a join side may have to be broadcast; bigger sides shuffle.
     broadcast_max_rows: int = 1_000_000
+    # Panel rows that one task sorts for means and lags.
+    partition_rows: int = 500_000
     # Salt buckets for the month x item expansion when the shop side is too big to broadcast.
     grid_salt_buckets: int = 64
 

@@ -176,17 +176,29 @@ def panel_with_means(enriched: DataFrame, cfg: ForecastConfig = DEFAULT) -> Data
     The panel is hash-partitioned by item once: that placement already groups
     every (month, item), (month, item, city) and (shop, item) key, so the two
     item means and all lags run without another shuffle. A partition holds
-    whole items, at most months x shops rows each.
+    whole items, at most months x shops rows each. The number of partitions follows
+    the rows, not their compressed size, so that a task sorts them in memory. One
+    order serves both item means.
     """
-    out = mean_by_shop_category(enriched, cfg).repartition(cfg.item)
-    out = mean_by_item(out, cfg)
+    out = mean_by_shop_category(enriched, cfg).repartition(row_partitions(enriched, cfg), cfg.item)
+    out = mean_by_item(out.sortWithinPartitions(cfg.period, cfg.item, "shop_city"), cfg)
     return mean_by_item_city(out, "shop_city", cfg)
 
 
+def row_partitions(rows: DataFrame, cfg: ForecastConfig = DEFAULT) -> int:
+    """Partitions of at most about ``cfg.partition_rows`` rows, but no fewer than the session's."""
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, -(-rows.count() // cfg.partition_rows))
+
+
 def features_from_panel(with_means: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Lags, clipping, trends and the warm-up trim of a panel with means."""
-    out = add_lags(with_means, LAGGED, cfg)
-    out = clip_counts(out, cfg)
+    return features_from_lags(add_lags(with_means, LAGGED, cfg), cfg)
+
+
+def features_from_lags(lagged: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Clipping, trends and the warm-up trim of a panel with means and lags."""
+    out = clip_counts(lagged, cfg)
     out = add_trends(out, cfg)
     return finish_features(drop_warmup(out, cfg), cfg)
 

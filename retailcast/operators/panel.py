@@ -73,7 +73,8 @@ def period_grid(monthly: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
         # Its input is tiny and its output large: the partition count is given,
         # for adaptive execution would size it by the input and use one task.
         partitions = int(monthly.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        by_item = month_items.repartition(partitions, i)
+        # Sorted, the rows of an item stay together in all that is written of the grid.
+        by_item = month_items.repartition(partitions, i).sortWithinPartitions(i, p)
         return by_item.join(F.broadcast(month_shops), p).select(p, s, i)
     # Salted equi-join: each month's items are spread over `n` buckets and the
     # month's shops are copied into every bucket, so no task holds a whole month.
@@ -85,8 +86,10 @@ def period_grid(monthly: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
 
 def densify(grid: DataFrame, monthly: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Left-join the monthly measures onto the grid; all four are 0 where a pair
-    did not sell."""
-    joined = grid.join(monthly, cfg.keys, "left")
+    did not sell.
+
+    The measures are hashed, which leaves the much larger grid unsorted."""
+    joined = grid.join(monthly.hint("shuffle_hash"), cfg.keys, "left")
     return joined.select(*cfg.keys,
                          F.coalesce("item_cnt", F.lit(0.0)).alias("item_cnt"),
                          F.coalesce("transaction_nb", F.lit(0)).cast("bigint")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from retailcast.operators import panel
 from retailcast.plans import queries
 from retailcast.plans.feature_job import build_features
+from retailcast.session import materialize
 from retailcast.sources.tables import read_tables
 
 
@@ -22,7 +23,7 @@ def test_feature_plan_shape(spark, sf_small):
     assert len(lag_windows) == 1
     assert len(re.findall(r"lag\(", lag_windows[0])) == 18
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    assert len(exchanges) == 1 and "REPARTITION_BY_COL" in exchanges[0]
+    assert len(exchanges) == 1 and "REPARTITION_BY_NUM" in exchanges[0]
 
 
 def test_zero_fill_never_shuffles_the_grid_by_all_keys(spark, sf_small):
@@ -47,3 +48,14 @@ def test_grid_is_spread_over_tasks(spark, sf_small):
     monthly = queries.monthly_sales_job(spark, sf_small)
     rows = panel.period_grid(monthly).groupBy(F.spark_partition_id()).count().toPandas()["count"]
     assert rows.max() < 0.5 * rows.sum()
+
+
+def test_zero_fill_does_not_sort_the_grid(spark, sf_small):
+    monthly = materialize(queries.monthly_sales_job(spark, sf_small))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = panel.densify_panel(monthly)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
