@@ -26,7 +26,7 @@ from retailcast.llm import textscan as scan
 
 # Texts are scanned in blocks of about this many bytes, longer ones in pieces.
 BLOCK_BYTES = 1 << 17
-REMEMBERED = 50_000
+REMEMBERED = 150_000
 # Between these characters a pre-token always ends: a longer text is cut there.
 SAFE_CUT = regex.compile(r"(?<=\S)(?= \p{L})")
 
