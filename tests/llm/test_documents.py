@@ -4,12 +4,14 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from retailcast.llm import (decontamination, language, main_text, near_duplicates, personal_data, quality,
+from retailcast.llm import (components, decontamination, language, main_text, near_duplicates, personal_data, quality,
                             secret_scan, url_filter)
 from retailcast.llm.columns import spans_text
 from retailcast.llm.components import connected_components
+from retailcast.session import materialize
 
 
 def words(rng, n, letters="abcdefgh"):
@@ -142,6 +144,20 @@ def test_components(spark):
     assert {r.node: r.component for r in got} == group
 
 
+def test_component_search_ends_once_all_hang_on_their_smallest_node(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "materialize", lambda df, name: written.append(name) or materialize(df, name))
+    got = connected_components(spark.createDataFrame([(1, 0), (0, 2), (9, 7)], "a long, b long")).collect()
+    assert {r.node: r.component for r in got} == {0: 0, 1: 0, 2: 0, 7: 7, 9: 7}
+    assert len(written) == 1
+
+
+def test_texts_are_read_one_block_at_a_time():
+    texts = near_duplicates._read(pa.array(["a b c d e f", None, "g"]))
+    assert len(next(texts).words) == 6
+    assert [len(t.words) for t in texts] == [0, 1]
+
+
 def test_benchmark_passages(spark, documents):
     rng = random.Random(4)
     item, short = words(rng, 14), ["Short", "item"]
